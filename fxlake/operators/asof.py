@@ -32,19 +32,27 @@ QUOTE_FIELDS = ("ts", "quote_id", "bid", "ask", "bid_pts", "ask_pts", "tradeable
 def asof_quote(probes: DataFrame, ticks: DataFrame, time_col: str = "ts",
                symbol_col: str = "symbol", prefix: str = "q_",
                fields=QUOTE_FIELDS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """``probes`` with the latest tick at or before ``time_col`` attached.
+    """``probes`` with the latest clean tick of its symbol at or before
+    ``time_col`` attached as ``{prefix}{field}`` columns (all null when there
+    is none).  Probe rows are kept one for one, duplicates included."""
+    return asof_join(probes, ticks, probe_key=symbol_col, probe_time=time_col, right_key="symbol",
+                     right_time="ts", right_tie="quote_id", fields=fields, prefix=prefix,
+                     bucket_seconds=bucket_seconds)
 
-    Adds ``{prefix}{field}`` for every tick field (all null when the symbol
-    has no tick at or before the probe time).  Probe rows are kept one for
-    one, duplicates included.
-    """
+
+def asof_join(probes: DataFrame, right: DataFrame, probe_key: str, probe_time: str, right_key: str,
+              right_time: str, right_tie: str, fields, prefix: str = "r_",
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Latest ``right`` row with the same key and ``right_time <= probe_time``
+    (ties to the greater ``right_tie``), its ``fields`` attached with
+    ``prefix``."""
     fields = list(fields)
     quote = F.struct(*[F.col(f).alias(f) for f in fields])
     row = F.struct(*[F.col(c) for c in probes.columns])
-    p = probes.select(row.alias("_row"), F.col(symbol_col).alias("_sym"), F.col(time_col).alias("_pt")) \
+    p = probes.select(row.alias("_row"), F.col(probe_key).alias("_sym"), F.col(probe_time).alias("_pt")) \
         .withColumn("_b", floor_time(F.col("_pt"), bucket_seconds))
-    t = ticks.select(F.col("symbol").alias("_sym"), F.col("ts").alias("_pt"), "quote_id",
-                     quote.alias("_q")) \
+    t = right.select(F.col(right_key).alias("_sym"), F.col(right_time).alias("_pt"),
+                     F.col(right_tie).alias("_tie"), quote.alias("_q")) \
         .withColumn("_b", floor_time(F.col("_pt"), bucket_seconds))
     q_type = t.schema["_q"].dataType
     row_type = p.schema["_row"].dataType
@@ -53,9 +61,10 @@ def asof_quote(probes: DataFrame, ticks: DataFrame, time_col: str = "ts",
 
     # 1. within the probe's bucket: probes ride through the window as a struct
     t_in = t.join(probe_buckets, ["_sym", "_b"], "left_semi") \
-        .select("_sym", "_b", "_pt", F.lit(0).alias("_kind"), F.col("quote_id").alias("_tie"),
-                "_q", F.lit(None).cast(row_type).alias("_row"))
-    p_in = p.select("_sym", "_b", "_pt", F.lit(1).alias("_kind"), F.lit(0).cast("bigint").alias("_tie"),
+        .select("_sym", "_b", "_pt", F.lit(0).alias("_kind"), "_tie", "_q",
+                F.lit(None).cast(row_type).alias("_row"))
+    p_in = p.select("_sym", "_b", "_pt", F.lit(1).alias("_kind"),
+                    F.lit(None).cast(t.schema["_tie"].dataType).alias("_tie"),
                     F.lit(None).cast(q_type).alias("_q"), "_row")
     w = Window.partitionBy("_sym", "_b").orderBy("_pt", "_kind", "_tie") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -63,9 +72,9 @@ def asof_quote(probes: DataFrame, ticks: DataFrame, time_col: str = "ts",
         "_sym", "_b", "_kind", "_row", F.last("_q", ignorenulls=True).over(w).alias("_qin")) \
         .filter(F.col("_kind") == 1).drop("_kind")
 
-    # 2. latest tick of any earlier bucket, on the per-bucket table
+    # 2. latest row of any earlier bucket, on the per-bucket table
     bucket_last = t.groupBy("_sym", "_b").agg(
-        F.max_by("_q", order_key(F.col("_pt"), F.col("quote_id"))).alias("_q"))
+        F.max_by("_q", order_key(F.col("_pt"), F.col("_tie"))).alias("_q"))
     wb = Window.partitionBy("_sym").orderBy("_b", "_kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = probe_buckets.select("_sym", "_b", F.lit(0).alias("_kind"), F.lit(None).cast(q_type).alias("_q")) \

@@ -203,3 +203,19 @@ def flat_gate_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     d = d.join(listed, ["p_poll_id", "symbol"], "left_anti")
     return d.select("account_id", "symbol", "ts", "side", "units", "price", "tp", "sl",
                     F.col("p_snapshot_ts").alias("poll_ts"))
+
+
+def merge_open_positions(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Merge REST polls into a current open-positions table, in ``batches``
+    loads by arrival time (the last load applied twice), and return the
+    final table: each account's trades as of its latest poll."""
+    import os
+    from fxlake.operators import current_positions as cp
+    from fxlake.plans.history import split_by_time, work_dir
+    raw = read_raw(spark, data_dir, "trade_polls")
+    table_dir = os.path.join(work_dir(spark, "open-positions"), "current")
+    version = 0
+    loads = split_by_time(raw, "received_ts", batches)
+    for load in loads + loads[-1:]:
+        version = cp.merge_into(spark, table_dir, version, src.trade_positions(load), src.trade_polls(load))
+    return cp.read_current(spark, table_dir, version)

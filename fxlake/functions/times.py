@@ -51,3 +51,16 @@ def order_key(ts: Column, tie: Column) -> Column:
     offset = F.lit(str(2 ** 63)).cast("decimal(38,0)")
     return (F.unix_micros(ts).cast("decimal(38,0)") * scale
             + (tie.cast("decimal(38,0)") + offset)).cast("decimal(38,0)")
+
+
+def latest_fields(fields, key, how: str = "max"):
+    """Aggregates picking each column's value at the greatest (or least)
+    ``key``, one ``max_by``/``min_by`` per column.
+
+    Splitting a row into fixed-width fields keeps the aggregate a hash
+    aggregate with map-side combine; a struct value would force a
+    sort-based aggregate.  Returns a list of aliased aggregate columns.
+    """
+    pick = F.max_by if how == "max" else F.min_by
+    return [pick(F.col(f) if isinstance(f, str) else f, key).alias(f if isinstance(f, str) else str(f))
+            for f in fields]

@@ -19,10 +19,11 @@ quote_id; a tick exactly at the probe time counts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxlake.functions.times import floor_time, order_key
+from fxlake.functions.times import floor_time, latest_fields, order_key
 
 DEFAULT_BUCKET_SECONDS = 300
 
@@ -42,11 +43,18 @@ def asof_quote(probes: DataFrame, ticks: DataFrame, time_col: str = "ts",
 
 def asof_join(probes: DataFrame, right: DataFrame, probe_key: str, probe_time: str, right_key: str,
               right_time: str, right_tie: str, fields, prefix: str = "r_",
-              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, persist_probes: bool = True) -> DataFrame:
     """Latest ``right`` row with the same key and ``right_time <= probe_time``
     (ties to the greater ``right_tie``), its ``fields`` attached with
-    ``prefix``."""
+    ``prefix``.
+
+    The probe side feeds three branches of the plan; with ``persist_probes``
+    it is persisted (memory and disk) so its upstream work -- often bars
+    aggregated from all ticks -- runs once instead of three times.
+    """
     fields = list(fields)
+    if persist_probes:
+        probes = probes.persist(StorageLevel.MEMORY_AND_DISK)
     quote = F.struct(*[F.col(f).alias(f) for f in fields])
     row = F.struct(*[F.col(c) for c in probes.columns])
     p = probes.select(row.alias("_row"), F.col(probe_key).alias("_sym"), F.col(probe_time).alias("_pt")) \
@@ -73,8 +81,9 @@ def asof_join(probes: DataFrame, right: DataFrame, probe_key: str, probe_time: s
         .filter(F.col("_kind") == 1).drop("_kind")
 
     # 2. latest row of any earlier bucket, on the per-bucket table
-    bucket_last = t.groupBy("_sym", "_b").agg(
-        F.max_by("_q", order_key(F.col("_pt"), F.col("_tie"))).alias("_q"))
+    k = order_key(F.col("_pt"), F.col("_tie"))
+    bucket_last = t.select("_sym", "_b", "_pt", "_tie", "_q.*").groupBy("_sym", "_b").agg(
+        *latest_fields(fields, k)).select("_sym", "_b", F.struct(*fields).alias("_q"))
     wb = Window.partitionBy("_sym").orderBy("_b", "_kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = probe_buckets.select("_sym", "_b", F.lit(0).alias("_kind"), F.lit(None).cast(q_type).alias("_q")) \

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxlake.functions.times import add_seconds, floor_time, order_key
+from fxlake.functions.times import add_seconds, floor_time, latest_fields, order_key
 
 
 def snapshot_quotes(ticks: DataFrame, pairs, every: int = 5) -> DataFrame:
@@ -31,9 +31,10 @@ def snapshot_quotes(ticks: DataFrame, pairs, every: int = 5) -> DataFrame:
     # the smallest snapshot end at or after the tick: ceil(ts / every) * every
     fl = floor_time(F.col("ts"), every)
     ceil_end = F.when(fl == F.col("ts"), F.col("ts")).otherwise(add_seconds(fl, every))
-    quote = F.struct("ts", "quote_id", "bid", "ask", "bid_pts", "ask_pts", "tradeable")
+    fields = ["ts", "quote_id", "bid", "ask", "bid_pts", "ask_pts", "tradeable"]
     per_end = t.groupBy("symbol", ceil_end.alias("_e")).agg(
-        F.max_by(quote, order_key(F.col("ts"), F.col("quote_id"))).alias("_q"))
+        *latest_fields(fields, order_key(F.col("ts"), F.col("quote_id")))) \
+        .select("symbol", "_e", F.struct(*fields).alias("_q"))
     grid = snaps.select("_e", F.explode(F.array(*[F.lit(p) for p in pairs])).alias("symbol"))
     q_type = per_end.schema["_q"].dataType
     w = Window.partitionBy("symbol").orderBy("_e", "_kind").rowsBetween(Window.unboundedPreceding, 0)

@@ -10,7 +10,7 @@ from fxlake.functions.prices import round_even
 from fxlake.functions.symbols import group_predicate
 from fxlake.operators import quality
 from fxlake.operators.sequence import lags_across_buckets
-from fxlake.functions.times import order_key
+from fxlake.functions.times import latest_fields, order_key
 from fxlake.sources import quotes as q
 from fxlake.sources.instruments import bounded_broadcast, read_symbols
 from fxlake.sources.tables import read_raw
@@ -80,9 +80,7 @@ def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest bid and ask of every symbol (greatest (ts, quote_id))."""
     t = ticks(spark, data_dir)
     k = order_key(F.col("ts"), F.col("quote_id"))
-    last = F.max_by(F.struct("ts", "quote_id", "bid", "ask", "tradeable"), k)
-    return t.groupBy("symbol").agg(last.alias("_l")).select(
-        "symbol", "_l.ts", "_l.quote_id", "_l.bid", "_l.ask", "_l.tradeable")
+    return t.groupBy("symbol").agg(*latest_fields(["ts", "quote_id", "bid", "ask", "tradeable"], k))
 
 
 def tokyo_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _bad_price(p: Column) -> Column:
     return p.isNull() | F.isnan(p) | (p <= 0)
 
 
-def parse_quotes(raw: DataFrame, syms: DataFrame) -> DataFrame:
+def parse_quotes(raw: DataFrame, syms: DataFrame, keep=()) -> DataFrame:
     """Parse raw quote rows and give each its ingest outcome (``repeat``
     excluded; copies are judged after de-duplication).
 
@@ -45,7 +45,7 @@ def parse_quotes(raw: DataFrame, syms: DataFrame) -> DataFrame:
     """
     dim = syms.select(F.col("symbol").alias("_sym"), F.col("digits"), F.col("pts_per_unit"))
     parsed = raw.select(
-        "quote_id", "feed", "received_ts",
+        "quote_id", "feed", "received_ts", *keep,
         normalize_instrument(F.col("instrument")).alias("_norm"),
         F.coalesce(iso_time(F.col("time")), epoch_millis(F.col("time_msc"))).alias("ts"),
         _price(F.col("bid")).alias("bid"),
@@ -64,7 +64,7 @@ def parse_quotes(raw: DataFrame, syms: DataFrame) -> DataFrame:
         "ts", "bid", "ask",
         to_points(F.col("bid"), F.col("pts_per_unit")).alias("bid_pts"),
         to_points(F.col("ask"), F.col("pts_per_unit")).alias("ask_pts"),
-        "tradeable", "feed", "received_ts", "digits", "pts_per_unit",
+        "tradeable", "feed", "received_ts", "digits", "pts_per_unit", *keep,
         outcome.alias("outcome"),
     )
 
@@ -72,11 +72,12 @@ def parse_quotes(raw: DataFrame, syms: DataFrame) -> DataFrame:
 def distinct_quotes(raw: DataFrame) -> DataFrame:
     """One row per quote_id, with the number of copies landed.
 
-    Copies of a quote share every column, so any representative is the row.
+    Rows sharing a quote_id are exact copies, so grouping on every column
+    gives one row per quote_id; with only grouping keys and a count the
+    aggregate stays a hash aggregate (pre-aggregated map-side), where picking
+    a representative string column would force a sort-based aggregate.
     """
-    cols = [c for c in raw.columns if c != "quote_id"]
-    return raw.groupBy("quote_id").agg(
-        *[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies"))
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def clean_and_rejected(raw: DataFrame, syms: DataFrame) -> DataFrame:
@@ -108,9 +109,7 @@ def quality_report(raw: DataFrame, syms: DataFrame) -> DataFrame:
     late counts rows whose readable ts is more than five minutes before
     received_ts (copies included).
     """
-    dedup = distinct_quotes(raw)
-    judged = parse_quotes(dedup.drop("copies"), syms).join(
-        dedup.select("quote_id", "copies"), "quote_id")
+    judged = parse_quotes(distinct_quotes(raw), syms, keep=("copies",))
     late = (F.unix_micros("received_ts") - F.unix_micros("ts")) > F.lit(300_000_000)
     late_n = F.when(late, 1).otherwise(0)
     firsts = judged.select(F.to_date("received_ts").alias("date"), "feed", "outcome",

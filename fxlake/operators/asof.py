@@ -97,3 +97,20 @@ def asof_join(probes: DataFrame, right: DataFrame, probe_key: str, probe_time: s
     out_cols = [F.col("_row").getField(c).alias(c) for c in probes.columns] + \
         [q.getField(f).alias(prefix + f) for f in fields]
     return joined.select(*out_cols)
+
+
+def next_after(probes: DataFrame, right: DataFrame, probe_key: str, probe_time: str, right_key: str,
+               right_time: str, right_tie: str, fields, prefix: str = "n_",
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Earliest ``right`` row with the same key and ``right_time`` strictly
+    after ``probe_time`` (ties to the smaller ``right_tie``).
+
+    Runs :func:`asof_join` on negated time: right_time > t exactly when
+    -right_time <= -t - 1 microsecond.
+    """
+    neg = "_neg_t"
+    p = probes.withColumn(neg, F.timestamp_micros(-F.unix_micros(F.col(probe_time)) - 1))
+    r = right.withColumn(neg, F.timestamp_micros(-F.unix_micros(F.col(right_time)))) \
+        .withColumn("_neg_tie", -F.col(right_tie))
+    out = asof_join(p, r, probe_key, neg, right_key, neg, "_neg_tie", fields, prefix, bucket_seconds)
+    return out.drop(neg)

@@ -11,6 +11,7 @@ from fxlake.operators import orders as o
 from fxlake.operators import positions as pos
 from fxlake.operators.asof import asof_join, asof_quote
 from fxlake.operators.indicators import mean_slope
+from fxlake.operators.numbering import number_in_order, running_max_in_order
 from fxlake.plans.market import symbols_dim, ticks
 from fxlake.sources import positions as src
 from fxlake.sources.instruments import read_symbols
@@ -167,12 +168,7 @@ def slope_cadence_orders(spark: SparkSession, data_dir: str, symbol: str = WATCH
     its last entry, in the direction of the three-bar mean's slope."""
     from fxlake.operators.bars import last_tick_time, resample
     t = ticks(spark, data_dir)
-    polls = rest_polls(spark, data_dir)
-    w = Window.partitionBy("account_id").orderBy("snapshot_ts", "poll_id")
-    p = polls.withColumn("rn", F.row_number().over(w))
-    p = p.withColumn("f", F.coalesce(F.max(F.when(F.col("flat"), F.col("rn"))).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
-    due = p.filter(((F.col("rn") - F.col("f")) % every) == 0).select(
+    due = entry_cadence(rest_polls(spark, data_dir), every).filter("due").select(
         "account_id", "poll_id", F.lit(symbol).alias("symbol"), F.col("snapshot_ts").alias("ts"))
     m1 = resample(t.filter(F.col("symbol") == symbol), ("M1",), ("mid",), cutoff=last_tick_time(t)) \
         .filter("complete")
@@ -187,6 +183,19 @@ def slope_cadence_orders(spark: SparkSession, data_dir: str, symbol: str = WATCH
                     F.lit(None).cast("double").alias("tp"), F.lit(None).cast("double").alias("sl"))
 
 
+def entry_cadence(polls: DataFrame, every: int = 10) -> DataFrame:
+    """Number each account's polls rn = 1, 2, ... by (snapshot_ts, poll_id);
+    an entry is due when the account is flat or ``every`` polls after its
+    last flat poll: (rn - rn of the latest flat poll, else 0) % every == 0.
+    Numbering and the running flat marker are carried per (account, day),
+    so a busy account is not one window."""
+    p = number_in_order(polls, "snapshot_ts", "rn", key="account_id", tie_col="poll_id")
+    p = running_max_in_order(p.withColumn("_flat_rn", F.when(F.col("flat"), F.col("rn"))), "_flat_rn", "f",
+                             "snapshot_ts", "account_id", tie_col="poll_id")
+    p = p.withColumn("f", F.coalesce("f", F.lit(0)))
+    return p.withColumn("due", ((F.col("rn") - F.col("f")) % every) == 0).drop("_flat_rn")
+
+
 def flat_gate_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-candle intents kept for each account that ever held the symbol
     and whose latest poll at the intent time lists nothing in it."""

@@ -201,3 +201,29 @@ def test_fill_forward_keeps_leading_nulls(spark):
     df = spark.createDataFrame(rows, "symbol string, ts timestamp, open double")
     got = [r.open for r in fill_forward(df, ["open"], bucket="day").orderBy("ts").collect()]
     assert got == [None, 1.0, 1.0, 2.0, 2.0]
+
+
+def test_entry_cadence_hand_case(spark):
+    from fxlake.plans.positions import entry_cadence
+    # 25 polls, flat only at poll 3, spread over several days
+    rows = [(1, i, T0 + timedelta(hours=7 * i), i == 3) for i in range(1, 26)]
+    polls = spark.createDataFrame(rows, "account_id long, poll_id long, snapshot_ts timestamp, flat boolean")
+    due = [r.poll_id for r in entry_cadence(polls).filter("due").orderBy("poll_id").collect()]
+    assert due == [3, 13, 23]
+
+
+def test_next_after_matches_brute_force(spark):
+    import random
+    from fxlake.operators.asof import next_after
+    rnd = random.Random(11)
+    polls = [(a, i, T0 + timedelta(seconds=rnd.randint(0, 20000))) for i, a in
+             enumerate(rnd.choice([1, 2, 3]) for _ in range(300))]
+    probes = [(i, rnd.choice([1, 2, 3, 4]), T0 + timedelta(seconds=rnd.randint(-100, 20100))) for i in range(150)]
+    probes += [(1000 + i, p[0], p[2]) for i, p in enumerate(polls[:20])]      # exactly at a poll time
+    pl = spark.createDataFrame(polls, "account_id long, poll_id long, snapshot_ts timestamp")
+    pr = spark.createDataFrame(probes, "id long, account_id long, t timestamp")
+    got = {r.id: r.n_snapshot_ts for r in next_after(pr, pl, "account_id", "t", "account_id", "snapshot_ts",
+                                                      "poll_id", ["snapshot_ts"], bucket_seconds=600).collect()}
+    for pid, acct, t in probes:
+        later = [p[2] for p in polls if p[0] == acct and p[2] > t]
+        assert got[pid] == (min(later) if later else None), pid

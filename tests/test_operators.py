@@ -227,3 +227,19 @@ def test_next_after_matches_brute_force(spark):
     for pid, acct, t in probes:
         later = [p[2] for p in polls if p[0] == acct and p[2] > t]
         assert got[pid] == (min(later) if later else None), pid
+
+
+def test_payloads_leave_out_absent_members(spark):
+    import json
+    from fxlake.operators.orders import market_payload, terminal_payload
+    df = spark.createDataFrame([("USD_JPY", "USDJPY", 1, 10, 130.31, 0.37, None)],
+                               "symbol string, alias string, side int, centilots long, price double, d double, "
+                               "t long")
+    dtext = F.format_string("%.3f", F.col("d"))
+    row = df.select(market_payload(F.col("symbol"), F.col("side") * 1, dtext, F.lit(None).cast("string")).alias("m"),
+                    terminal_payload(F.col("alias"), F.col("side"), F.col("centilots"), F.col("price"),
+                                     F.lit(None).cast("double"), F.lit(130.68), F.col("t")).alias("f")).first()
+    m, f = json.loads(row.m), json.loads(row.f)
+    assert m == {"order": {"type": "MARKET", "instrument": "USD_JPY", "units": "1",
+                           "takeProfitOnFill": {"distance": "0.370"}}}
+    assert f == {"action": 1, "symbol": "USDJPY", "volume": 0.1, "type": 0, "price": 130.31, "tp": 130.68}

@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from fxlake.operators import bars as b
 from fxlake.operators import indicators as ind
 from fxlake.operators.backtest import crossover_trades as _trades, trade_summary
-from fxlake.plans.market import symbols_dim, ticks
+from fxlake.plans.market import quote_rows, symbols_dim, tick_cutoff, ticks
 
 BAR_OUT = b.BAR_COLUMNS
 
 
 def bars(spark: SparkSession, data_dir: str, granularities=tuple(b.GRANULARITY_SECONDS),
-         components=b.COMPONENTS, complete_only: bool = False) -> DataFrame:
-    """Resampled bars with ``complete`` set against the last tick time."""
-    t = ticks(spark, data_dir)
-    out = b.resample(t, granularities, components, cutoff=b.last_tick_time(t))
+         components=b.COMPONENTS, complete_only: bool = False, prices_only: bool = False) -> DataFrame:
+    """Resampled bars with ``complete`` set against the last tick time.
+
+    With ``prices_only`` the bars are built from the clean rows without
+    removing landed copies (open, high, low and close are unaffected by
+    copies; ``volume`` is then not a tick count and must not be used).
+    """
+    t = quote_rows(spark, data_dir) if prices_only else ticks(spark, data_dir)
+    out = b.resample(t, granularities, components, cutoff=tick_cutoff(spark, data_dir))
     return out.filter("complete") if complete_only else out
 
 
@@ -31,8 +36,9 @@ def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars(spark, data_dir).select(*BAR_OUT)
 
 
-def hourly_mid(spark: SparkSession, data_dir: str, complete_only: bool = False) -> DataFrame:
-    return bars(spark, data_dir, ("H1",), ("mid",), complete_only)
+def hourly_mid(spark: SparkSession, data_dir: str, complete_only: bool = False,
+               prices_only: bool = True) -> DataFrame:
+    return bars(spark, data_dir, ("H1",), ("mid",), complete_only, prices_only)
 
 
 def rolling_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +78,7 @@ def latest_bars(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The last ``n`` complete hourly mid bars of every symbol, rank 1 the
     latest (planned as a per-symbol group limit)."""
     from pyspark.sql import Window
-    h = hourly_mid(spark, data_dir, complete_only=True)
+    h = hourly_mid(spark, data_dir, complete_only=True, prices_only=False)
     w = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
     return h.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select(
         "symbol", F.col("rank").cast("int"), "ts", "open", "high", "low", "close", "volume")
@@ -80,7 +86,7 @@ def latest_bars(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def prior_session_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """High and low of each symbol's last complete 8-hour mid bar, as two rows."""
-    h8 = bars(spark, data_dir, ("H8",), ("mid",), complete_only=True)
+    h8 = bars(spark, data_dir, ("H8",), ("mid",), complete_only=True, prices_only=True)
     last = h8.groupBy("symbol").agg(F.max_by(F.struct("ts", "high", "low"), "ts").alias("_b"))
     return last.select("symbol", F.col("_b.ts").alias("bar_ts"),
                        F.expr("stack(2, 'high', _b.high, 'low', _b.low) as (level, value)")) \

@@ -27,6 +27,24 @@ def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.clean_ticks(read_raw(spark, data_dir, "fx_quotes"), symbols_dim(spark, data_dir))
 
 
+def quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean quote rows *without* removing landed copies.
+
+    Copies share quote_id, time and prices, so every rule that picks a
+    latest or earliest quote, or a maximum or minimum price, gives the same
+    answer on these rows as on the clean ticks -- without the shuffle that
+    removes copies from the whole log.  Counts and sums need :func:`ticks`.
+    """
+    judged = q.parse_quotes(read_raw(spark, data_dir, "fx_quotes"), symbols_dim(spark, data_dir))
+    return judged.filter(F.col("outcome") == "clean").select(*q.TICK_COLUMNS)
+
+
+def tick_cutoff(spark: SparkSession, data_dir: str):
+    """Time of the last clean tick (a literal), read without de-duplication."""
+    from fxlake.operators.bars import last_tick_time
+    return last_tick_time(quote_rows(spark, data_dir))
+
+
 def ingest_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument dimension with both spellings, digits, point and pip sizes."""
     return read_symbols(spark, data_dir)
@@ -78,7 +96,7 @@ def feed_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest bid and ask of every symbol (greatest (ts, quote_id))."""
-    t = ticks(spark, data_dir)
+    t = quote_rows(spark, data_dir)
     k = order_key(F.col("ts"), F.col("quote_id"))
     return t.groupBy("symbol").agg(*latest_fields(["ts", "quote_id", "bid", "ask", "tradeable"], k))
 

@@ -12,7 +12,7 @@ from fxlake.operators import positions as pos
 from fxlake.operators.asof import asof_join, asof_quote
 from fxlake.operators.indicators import mean_slope
 from fxlake.operators.numbering import number_in_order, running_max_in_order
-from fxlake.plans.market import symbols_dim, ticks
+from fxlake.plans.market import quote_rows, symbols_dim, tick_cutoff, ticks
 from fxlake.sources import positions as src
 from fxlake.sources.instruments import read_symbols
 from fxlake.sources.tables import read_raw
@@ -66,7 +66,7 @@ def close_side_orders(spark: SparkSession, data_dir: str, side: int = -1) -> Dat
 def asof_position_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position row with its symbol's latest quote at snapshot time."""
     p = terminal_positions(spark, data_dir).select("snapshot_id", "ticket", "symbol", "snapshot_ts")
-    q = asof_quote(p, ticks(spark, data_dir), "snapshot_ts")
+    q = asof_quote(p, quote_rows(spark, data_dir), "snapshot_ts")
     return q.select("snapshot_id", "ticket", "symbol", "snapshot_ts", F.col("q_ts").alias("quote_ts"),
                     F.col("q_bid").alias("bid"), F.col("q_ask").alias("ask"))
 
@@ -76,7 +76,7 @@ def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     p = terminal_positions(spark, data_dir).select("snapshot_id", "ticket", "symbol", "snapshot_ts", "side",
                                                    "centilots", "open_price")
     p = p.join(_dim(spark, data_dir), "symbol", "left")
-    q = asof_quote(p, ticks(spark, data_dir), "snapshot_ts")
+    q = asof_quote(p, quote_rows(spark, data_dir), "snapshot_ts")
     return pos.mark_to_market(q).select("snapshot_id", "ticket", "symbol", F.col("side").cast("int"),
                                         "centilots", "open_price", "mark", "value")
 
@@ -106,7 +106,7 @@ def grid_bot_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = polls.select("snapshot_id", "account_id", "snapshot_ts").join(held, "account_id") \
         .withColumn("side", F.explode(F.array(F.lit(1), F.lit(-1))))
     grid = grid.join(_dim(spark, data_dir), "symbol")
-    q = asof_quote(grid, ticks(spark, data_dir), "snapshot_ts").filter(F.col("q_ts").isNotNull())
+    q = asof_quote(grid, quote_rows(spark, data_dir), "snapshot_ts").filter(F.col("q_ts").isNotNull())
     q = q.withColumn("price_pts", o.entry_price_pts(F.col("side"))).withColumn("price", o.entry_price(F.col("side")))
     return pos.grid_actions(positions, polls, q)
 
@@ -124,7 +124,7 @@ def position_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_position_closes(spark: SparkSession, data_dir: str, max_age_s: int = 3600,
                           min_profit: float = 0.3) -> DataFrame:
     """Close intents for trades older than an hour or with profit above 0.3."""
-    return stale_closes(rest_positions(spark, data_dir), ticks(spark, data_dir), max_age_s, min_profit)
+    return stale_closes(rest_positions(spark, data_dir), quote_rows(spark, data_dir), max_age_s, min_profit)
 
 
 def stale_closes(positions: DataFrame, ticks_df: DataFrame, max_age_s: int = 3600,
@@ -154,7 +154,7 @@ def missing_side_entries(spark: SparkSession, data_dir: str, symbol: str = WATCH
     missing = grid.join(open_sides, ["poll_id", "side"], "left_anti") \
         .select("account_id", "poll_id", F.lit(symbol).alias("symbol"), F.col("snapshot_ts").alias("ts"), "side")
     missing = missing.join(_dim(spark, data_dir), "symbol", "left")
-    q = asof_quote(missing, ticks(spark, data_dir), "ts")
+    q = asof_quote(missing, quote_rows(spark, data_dir), "ts")
     price_pts = o.entry_price_pts(F.col("side"))
     tp, sl = o.bracket(price_pts, F.col("side"), 30 * POINTS_PER_PIP, 50 * POINTS_PER_PIP, F.col("pts_per_unit"))
     return q.select("account_id", "poll_id", "symbol", "ts", F.col("side").cast("int"),
@@ -166,11 +166,11 @@ def slope_cadence_orders(spark: SparkSession, data_dir: str, symbol: str = WATCH
                          every: int = 10) -> DataFrame:
     """One-unit entries, due when an account is flat or ``every`` polls after
     its last entry, in the direction of the three-bar mean's slope."""
-    from fxlake.operators.bars import last_tick_time, resample
-    t = ticks(spark, data_dir)
+    from fxlake.operators.bars import resample
+    t = quote_rows(spark, data_dir)
     due = entry_cadence(rest_polls(spark, data_dir), every).filter("due").select(
         "account_id", "poll_id", F.lit(symbol).alias("symbol"), F.col("snapshot_ts").alias("ts"))
-    m1 = resample(t.filter(F.col("symbol") == symbol), ("M1",), ("mid",), cutoff=last_tick_time(t)) \
+    m1 = resample(t.filter(F.col("symbol") == symbol), ("M1",), ("mid",), cutoff=tick_cutoff(spark, data_dir)) \
         .filter("complete")
     m1 = m1.join(_dim(spark, data_dir).select("symbol", "digits"), "symbol")
     sl = mean_slope(m1, 3, places=F.lit(2)).select("symbol", "end_ts", "slope",

@@ -17,7 +17,8 @@ from fxlake.operators.momentum import momentum_streaks
 from fxlake.operators.numbering import number_in_order
 from fxlake.operators.snapshots import snapshot_quotes, with_moves
 from fxlake.plans.bars import bars, hourly_mid
-from fxlake.plans.market import symbols_dim, ticks
+from fxlake.operators.bars import resample
+from fxlake.plans.market import quote_rows, symbols_dim, tick_cutoff, ticks
 
 GATE_MAX_PTS = 2 * POINTS_PER_PIP
 SWING_PAD_PTS = 2 * POINTS_PER_PIP
@@ -62,9 +63,9 @@ def bracket_from_signals(sig: DataFrame, ticks_df: DataFrame, gate_max_pts: int
 def three_candle_bracket_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where three complete 8-hour bid bars in a row all rose or all fell,
     a one-unit bracket order sized by the three-bar swing."""
-    t = ticks(spark, data_dir)
-    from fxlake.operators.bars import last_tick_time, resample
-    h8 = resample(t, ("H8",), ("bid",), cutoff=last_tick_time(t)).filter("complete")
+    # prices only (no counts): landed copies need not be removed first
+    t = quote_rows(spark, data_dir)
+    h8 = resample(t, ("H8",), ("bid",), cutoff=tick_cutoff(spark, data_dir)).filter("complete")
     h8 = h8.join(_dim(spark, data_dir), "symbol")
     return bracket_from_signals(three_candle_signals(h8), t)
 
@@ -88,9 +89,8 @@ def _market_orders(sig: DataFrame, ticks_df: DataFrame, units: int) -> DataFrame
 def bollinger_orders(spark: SparkSession, data_dir: str, units: int = 10_000) -> DataFrame:
     """10,000-unit market orders when a complete hourly bar closes outside
     its band after warm-up, timed at the bar's end."""
-    t = ticks(spark, data_dir)
-    from fxlake.operators.bars import last_tick_time, resample
-    h = resample(t, ("H1",), ("mid",), cutoff=last_tick_time(t))
+    t = quote_rows(spark, data_dir)
+    h = resample(t, ("H1",), ("mid",), cutoff=tick_cutoff(spark, data_dir))
     sig = ind.bollinger(h).filter((F.col("signal") != 0) & F.col("complete")) \
         .select("symbol", F.col("end_ts").alias("ts"), F.col("signal").alias("side"))
     return _market_orders(sig, t, units)
@@ -99,9 +99,8 @@ def bollinger_orders(spark: SparkSession, data_dir: str, units: int = 10_000) ->
 def range_breakout_orders(spark: SparkSession, data_dir: str, units: int = 100) -> DataFrame:
     """100-unit orders on complete one-minute mid bars whose range reaches ten
     pips, in the bar's direction, timed at the bar's end."""
-    t = ticks(spark, data_dir)
-    from fxlake.operators.bars import last_tick_time, resample
-    m1 = resample(t, ("M1",), ("mid",), cutoff=last_tick_time(t)).filter("complete")
+    t = quote_rows(spark, data_dir)
+    m1 = resample(t, ("M1",), ("mid",), cutoff=tick_cutoff(spark, data_dir)).filter("complete")
     sig = ind.breakout(m1).filter(F.col("breakout") != 0) \
         .select("symbol", F.col("end_ts").alias("ts"), F.col("breakout").alias("side"))
     return _market_orders(sig, t, units)
@@ -154,7 +153,7 @@ def jump_orders(snaps: DataFrame, dim: DataFrame, pairs=JUMP_PAIRS, min_pts: int
 def cross_pair_jump_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """0.1-lot orders when GBP_JPY, EUR_JPY or USD_JPY moves ten pips between
     five-second snapshots."""
-    snaps = with_moves(snapshot_quotes(ticks(spark, data_dir), JUMP_PAIRS, 5))
+    snaps = with_moves(snapshot_quotes(quote_rows(spark, data_dir), JUMP_PAIRS, 5))
     return jump_orders(snaps, _dim(spark, data_dir))
 
 
@@ -176,7 +175,7 @@ def difference_log(snaps: DataFrame, dim: DataFrame, pairs=LOG_PAIRS) -> DataFra
 
 def quote_difference_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered five-second snapshots of six pairs' asks with their changes."""
-    snaps = snapshot_quotes(ticks(spark, data_dir), LOG_PAIRS, 5)
+    snaps = snapshot_quotes(quote_rows(spark, data_dir), LOG_PAIRS, 5)
     return difference_log(snaps, _dim(spark, data_dir))
 
 

@@ -43,14 +43,15 @@ def asof_quote(probes: DataFrame, ticks: DataFrame, time_col: str = "ts",
 
 def asof_join(probes: DataFrame, right: DataFrame, probe_key: str, probe_time: str, right_key: str,
               right_time: str, right_tie: str, fields, prefix: str = "r_",
-              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, persist_probes: bool = True) -> DataFrame:
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, persist_probes: bool = False) -> DataFrame:
     """Latest ``right`` row with the same key and ``right_time <= probe_time``
     (ties to the greater ``right_tie``), its ``fields`` attached with
     ``prefix``.
 
-    The probe side feeds three branches of the plan; with ``persist_probes``
-    it is persisted (memory and disk) so its upstream work -- often bars
-    aggregated from all ticks -- runs once instead of three times.
+    The probe side feeds three branches of the plan.  When it is expensive
+    to recompute (for example signals derived from a full scan of the quote
+    log) either land it as a table first or pass ``persist_probes`` to keep
+    it (memory and disk) for the three branches.
     """
     fields = list(fields)
     if persist_probes:

@@ -78,12 +78,9 @@ def resample(ticks: DataFrame, granularities=tuple(GRANULARITY_SECONDS), compone
 
 
 def last_tick_time(ticks: DataFrame):
-    """Greatest tick time, as a literal for the completeness cutoff.
+    """Greatest tick time as a scalar subquery for the completeness cutoff.
 
-    A single scalar comes back to the driver (map-side partial max, one row
-    per task), so this is cheap at any scale.
+    The subquery is planned with the query (no action when the plan is
+    built) and runs once: a map-side partial max, then one row per task.
     """
-    value = ticks.agg(F.max(F.unix_micros("ts"))).first()[0]
-    if value is None:
-        return F.lit(None).cast("timestamp")
-    return F.timestamp_micros(F.lit(int(value)))
+    return ticks.agg(F.max("ts")).scalar()

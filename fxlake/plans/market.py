@@ -12,14 +12,15 @@ from fxlake.operators import quality
 from fxlake.operators.sequence import lags_across_buckets
 from fxlake.functions.times import latest_fields, order_key
 from fxlake.sources import quotes as q
-from fxlake.sources.instruments import bounded_broadcast, read_symbols
+from fxlake.sources.instruments import lookup, read_symbols
 from fxlake.sources.tables import read_raw
 
 TICK_OUT = ["quote_id", "symbol", "ts", "bid", "ask", "bid_pts", "ask_pts", "tradeable", "feed", "received_ts"]
 
 
 def symbols_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bounded_broadcast(read_symbols(spark, data_dir))
+    """The symbol table, broadcast when its checked size allows."""
+    return lookup(spark, data_dir)
 
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return df
 
 
-def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Symbol table ready to join (broadcast when its size allows)."""
-    return bounded_broadcast(read_symbols(spark, data_dir))
+# (application, landing folder) -> whether its symbol table fits a broadcast
+_CHECKED: dict[tuple[str, str], bool] = {}
+
+
+def lookup(spark: SparkSession, data_dir: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Symbol table ready to join: broadcast when its checked row count
+    allows (the check runs once per application and folder)."""
+    syms = read_symbols(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _CHECKED:
+        _CHECKED[key] = syms.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(syms) if _CHECKED[key] else syms

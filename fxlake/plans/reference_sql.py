@@ -358,6 +358,201 @@ SELECT account_id, symbol, date, count(*) AS requests, count(*) FILTER (status =
 FROM l GROUP BY ALL
 """
 
+
+_LATEST_TICK = r"""
+  SELECT ts, quote_id, bid, ask, bid_pts, ask_pts, tradeable FROM ticks t
+  WHERE t.symbol = {sym} AND t.ts <= {at} ORDER BY t.ts DESC, t.quote_id DESC LIMIT 1
+"""
+
+
+def _latest_tick(sym: str, at: str) -> str:
+    return _LATEST_TICK.format(sym=sym, at=at)
+
+
+MARK_TO_MARKET = with_ticks(_TERMINAL_POSITIONS + r""",
+q AS (
+  SELECT p.*, d.pts_per_unit, l.bid, l.ask, l.bid_pts, l.ask_pts, l.ts AS qts
+  FROM positions p LEFT JOIN dim d USING (symbol)
+  LEFT JOIN LATERAL (""" + _latest_tick("p.symbol", "p.snapshot_ts") + r""") l ON true
+)
+SELECT snapshot_id, ticket, symbol, side, centilots, open_price,
+       CASE WHEN qts IS NULL THEN NULL WHEN side = 1 THEN bid ELSE ask END AS mark,
+       CASE WHEN qts IS NULL THEN NULL ELSE
+         round_even(side * ((CASE WHEN side = 1 THEN bid_pts ELSE ask_pts END) - round(open_price * pts_per_unit))
+                    * centilots * 135 / 1000.0, 0) END AS value
+FROM q
+""")
+
+AVERAGE_ENTRY = "WITH " + _TERMINAL_POSITIONS.strip() + r""",
+a AS (SELECT snapshot_id, symbol, side, sum(centilots / 100.0) AS lots, sum(centilots / 100.0 * open_price) AS cost
+      FROM positions GROUP BY ALL)
+SELECT a.snapshot_id, a.symbol, a.side, a.lots, a.cost,
+       CASE WHEN a.lots <> 0 THEN round_even(a.cost / a.lots * pow(10, i.digits), 0) / pow(10, i.digits) END AS avg_price
+FROM a LEFT JOIN instruments i ON i.alias = a.symbol
+"""
+
+POOLED_BASKET_CLOSES = "WITH " + _TERMINAL_POSITIONS.strip() + r""",
+p AS (SELECT * FROM positions WHERE symbol IN ('USD_JPY', 'EUR_JPY', 'GBP_JPY')),
+pooled AS (SELECT snapshot_id, side, sum(coalesce(profit, 0)) AS pooled_profit FROM p GROUP BY ALL
+           HAVING sum(coalesce(profit, 0)) > 1000)
+SELECT p.snapshot_id, p.account_id, p.ticket, p.symbol, CAST(-p.side AS INTEGER) AS side, p.centilots, pooled.pooled_profit
+FROM p JOIN pooled USING (snapshot_id, side)
+"""
+
+STALE_POSITION_CLOSES = with_ticks(_TRADE_POSITIONS + r""",
+due AS (
+  SELECT *, epoch_us(snapshot_ts) - epoch_us(open_ts) AS age_us FROM positions
+  WHERE epoch_us(snapshot_ts) - epoch_us(open_ts) >= 3600000000 OR profit > 0.3
+)
+SELECT d.account_id, d.poll_id, d.ticket, d.symbol, d.snapshot_ts AS ts, CAST(-d.side AS INTEGER) AS side, d.units,
+       CAST(round_even(d.age_us / 60000000.0, 0) AS BIGINT) AS age_min,
+       CASE WHEN d.age_us >= 3600000000 THEN 'age' ELSE 'profit' END AS reason,
+       CASE WHEN d.side = 1 THEN l.bid ELSE l.ask END AS price
+FROM due d LEFT JOIN LATERAL (""" + _latest_tick("d.symbol", "d.snapshot_ts") + r""") l ON true
+""")
+
+MISSING_SIDE_ENTRIES = with_ticks(_TRADE_POSITIONS + r""",
+grid AS (SELECT account_id, poll_id, snapshot_ts, s.side
+         FROM trade_polls CROSS JOIN (VALUES (1), (-1)) s(side)),
+missing AS (
+  SELECT g.* FROM grid g
+  WHERE NOT EXISTS (SELECT 1 FROM positions p WHERE p.poll_id = g.poll_id AND p.symbol = 'USD_JPY' AND p.side = g.side)
+)
+SELECT m.account_id, m.poll_id, 'USD_JPY' AS symbol, m.snapshot_ts AS ts, CAST(m.side AS INTEGER) AS side,
+       CAST(1 AS BIGINT) AS units, CASE WHEN m.side = 1 THEN l.ask ELSE l.bid END AS price,
+       CAST((CASE WHEN m.side = 1 THEN l.ask_pts ELSE l.bid_pts END) + m.side * 300 AS DOUBLE) / 1000 AS tp,
+       CAST((CASE WHEN m.side = 1 THEN l.ask_pts ELSE l.bid_pts END) - m.side * 500 AS DOUBLE) / 1000 AS sl
+FROM missing m LEFT JOIN LATERAL (""" + _latest_tick("'USD_JPY'", "m.snapshot_ts") + r""") l ON true
+""")
+
+POSITION_LIFECYCLE = "WITH " + _TRADE_POSITIONS.strip() + r""",
+a AS (
+  SELECT account_id, ticket, arg_max_null(symbol, (snapshot_ts, poll_id)) AS symbol,
+         arg_max_null(side, (snapshot_ts, poll_id)) AS side, arg_max_null(units, (snapshot_ts, poll_id)) AS units,
+         arg_max_null(open_ts, (snapshot_ts, poll_id)) AS open_ts, arg_max_null(open_price, (snapshot_ts, poll_id)) AS open_price,
+         min(snapshot_ts) AS first_seen, max(snapshot_ts) AS last_seen, count(DISTINCT poll_id) AS polls_seen,
+         min(profit) AS min_profit, max(profit) AS max_profit,
+         arg_max_null(profit, (snapshot_ts, poll_id)) AS last_profit
+  FROM positions GROUP BY account_id, ticket
+)
+SELECT a.*, (SELECT min(p.snapshot_ts) FROM trade_polls p
+             WHERE p.account_id = a.account_id AND p.snapshot_ts > a.last_seen) AS gone_ts
+FROM a
+"""
+
+ORDER_OUTCOME_LOG = r"""
+WITH o AS (
+  SELECT r.*, CASE WHEN regexp_full_match(s0, '[A-Z]{6}') THEN substr(s0, 1, 3) || '_' || substr(s0, 4, 3) ELSE s0 END AS norm,
+         try_cast(r.body AS JSON) AS j
+  FROM (SELECT *, replace(upper(trim(instrument)), '/', '_') AS s0 FROM order_responses) r
+),
+f AS (
+  SELECT o.*, coalesce(json_type(json_extract(j, '$.orderFillTransaction')) = 'OBJECT', false) AS has_fill,
+         coalesce(json_type(json_extract(j, '$.orderCancelTransaction')) = 'OBJECT', false) AS has_cancel
+  FROM o
+)
+SELECT f.response_id, f.account_id, f.sent_ts, f.channel, i.alias AS symbol,
+  CASE WHEN f.channel = 'rest' THEN CASE WHEN has_fill THEN 'FILLED' ELSE 'STOP' END
+       ELSE CASE WHEN f.retcode = 10009 THEN 'FILLED' ELSE 'STOP' END END AS status,
+  CASE WHEN f.channel = 'rest' THEN
+         CASE WHEN has_fill THEN json_extract_string(j, '$.orderFillTransaction.id')
+              WHEN has_cancel THEN json_extract_string(j, '$.orderCancelTransaction.reason') END
+       ELSE CASE WHEN f.retcode = 10009 THEN CAST(f.order_ticket AS VARCHAR) ELSE CAST(f.retcode AS VARCHAR) END
+  END AS result,
+  f.channel = 'rest' AND coalesce(f.http_status IN (104, 502, 503), false) AS retryable
+FROM f LEFT JOIN instruments i ON i.alias = f.norm
+"""
+
+_EXPORT_BARS = r"""
+e AS (
+  SELECT i.alias AS symbol,
+         try_strptime(replace(trim(b.bar_date), '.', '-') || ' ' || trim(b.bar_time), '%Y-%m-%d %H:%M:%S') AS ts,
+         b.file_name, b.line_no, b.open, b.high, b.low, b.close, b.tickvol AS volume, b.spread
+  FROM bar_exports b
+  JOIN instruments i ON i.name = upper(regexp_extract(b.file_name, '([^/\\]+)_M1_[^/\\]*$', 1))
+),
+one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY file_name DESC, line_no DESC) AS k
+                 FROM e WHERE ts IS NOT NULL) WHERE k = 1
+),
+filled AS (
+  SELECT symbol, ts, CAST(ts AS DATE) AS date,
+    last_value(open IGNORE NULLS) OVER w AS open, last_value(high IGNORE NULLS) OVER w AS high,
+    last_value(low IGNORE NULLS) OVER w AS low, last_value(close IGNORE NULLS) OVER w AS close, volume, spread
+  FROM one WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+"""
+
+INGEST_BAR_EXPORTS = "WITH " + _EXPORT_BARS.strip() + "\nSELECT * FROM filled"
+
+TIME_SLICE = "WITH " + _EXPORT_BARS.strip() + r"""
+SELECT symbol, ts, open, high, low, close, volume, spread FROM filled
+WHERE ts >= TIMESTAMP '2024-03-05 00:00:00' AND ts < TIMESTAMP '2024-03-06 00:00:00'
+"""
+
+_H8_BID = r""",
+cut AS (SELECT max(ts) AS m FROM ticks),
+h8 AS (
+  SELECT symbol, any_value(pts_per_unit) AS ppu,
+         make_timestamp(CAST(floor(epoch_us(ts) / 28800000000) AS BIGINT) * 28800000000) AS bts,
+         arg_min(bid_pts, (ts, quote_id)) AS o, max(bid_pts) AS h, min(bid_pts) AS l, arg_max(bid_pts, (ts, quote_id)) AS c
+  FROM ticks GROUP BY symbol, bts
+),
+dirs AS (
+  SELECT *, bts + INTERVAL 8 HOUR AS end_ts, sign(c - o) AS d FROM h8
+  WHERE bts + INTERVAL 8 HOUR <= (SELECT m FROM cut)
+),
+sig AS (
+  SELECT *, count(d) OVER w AS n, sum(d) OVER w AS s, min(l) OVER w AS lo, max(h) OVER w AS hi
+  FROM dirs WINDOW w AS (PARTITION BY symbol ORDER BY bts ROWS 2 PRECEDING)
+),
+fired AS (
+  SELECT symbol, end_ts, ppu, c, lo, hi, CASE WHEN s = 3 THEN 1 ELSE -1 END AS side
+  FROM sig WHERE n = 3 AND abs(s) = 3
+)
+"""
+
+THREE_CANDLE_BRACKET_ORDERS = with_ticks(_H8_BID.lstrip(",\n") + r""",
+q AS (
+  SELECT f.*, l.bid, l.ask, l.bid_pts, l.ask_pts, l.tradeable, l.ts AS qts
+  FROM fired f LEFT JOIN LATERAL (""" + _latest_tick("f.symbol", "f.end_ts") + r""") l ON true
+),
+g AS (
+  SELECT *, ask_pts - bid_pts AS spread_pts,
+         CASE WHEN side = 1 THEN c - lo ELSE hi - c END + 20 AS distance_pts,
+         CASE WHEN side = 1 THEN ask_pts ELSE bid_pts END AS price_pts
+  FROM q WHERE qts IS NOT NULL AND tradeable AND ask_pts - bid_pts < 20
+)
+SELECT symbol, end_ts AS ts, CAST(side AS INTEGER) AS side, CAST(1 AS BIGINT) AS units,
+       CASE WHEN side = 1 THEN ask ELSE bid END AS price,
+       CAST(price_pts + side * distance_pts AS DOUBLE) / ppu AS tp,
+       CAST(price_pts - side * distance_pts AS DOUBLE) / ppu AS sl,
+       CAST(distance_pts AS BIGINT) AS distance_pts, CAST(spread_pts AS BIGINT) AS spread_pts
+FROM g WHERE distance_pts >= spread_pts
+""")
+
+MOMENTUM_ALERT_ORDERS = with_ticks(r"""
+m AS (
+  SELECT *, ask_pts - lag(ask_pts) OVER w AS mv, lag(ask, 3) OVER w AS from_ask
+  FROM ticks WINDOW w AS (PARTITION BY symbol ORDER BY ts, quote_id)
+),
+c AS (SELECT *, CASE WHEN mv > 50 THEN 1 WHEN mv < -50 THEN -1 ELSE 0 END AS cls FROM m),
+r AS (
+  SELECT *, CASE WHEN lag(mv) OVER w IS NULL OR cls <> lag(cls) OVER w THEN 1 ELSE 0 END AS new_run
+  FROM c WINDOW w AS (PARTITION BY symbol ORDER BY ts, quote_id)
+),
+g AS (SELECT *, sum(new_run) OVER (PARTITION BY symbol ORDER BY ts, quote_id ROWS UNBOUNDED PRECEDING) AS run FROM r),
+p AS (SELECT *, row_number() OVER (PARTITION BY symbol, run ORDER BY ts, quote_id) AS pos FROM g)
+SELECT symbol, ts, CAST(cls AS INTEGER) AS side, CAST(1 AS BIGINT) AS units,
+       CASE WHEN cls = 1 THEN ask ELSE bid END AS price,
+       CAST((CASE WHEN cls = 1 THEN ask_pts ELSE bid_pts END) + cls * 300 AS DOUBLE) / pts_per_unit AS tp,
+       CAST((CASE WHEN cls = 1 THEN ask_pts ELSE bid_pts END) - cls * 500 AS DOUBLE) / pts_per_unit AS sl,
+       quote_id, ask, from_ask,
+       symbol || CASE WHEN cls = 1 THEN ' BUY ' ELSE ' SELL ' END || printf('%.' || digits || 'f', ask)
+         || ' from ' || printf('%.' || digits || 'f', from_ask) AS message
+FROM p WHERE cls <> 0 AND pos % 3 = 0
+""")
+
 BY_QUERY = {
     "ingest_instruments": INGEST_INSTRUMENTS,
     "ingest_quotes": INGEST_QUOTES,
@@ -387,6 +582,17 @@ BY_QUERY = {
     "history_coverage": HISTORY_COVERAGE,
     "ingest_terminal_bars": INGEST_TERMINAL_BARS,
     "order_fill_rate": ORDER_FILL_RATE,
+    "mark_to_market": MARK_TO_MARKET,
+    "average_entry": AVERAGE_ENTRY,
+    "pooled_basket_closes": POOLED_BASKET_CLOSES,
+    "stale_position_closes": STALE_POSITION_CLOSES,
+    "missing_side_entries": MISSING_SIDE_ENTRIES,
+    "position_lifecycle": POSITION_LIFECYCLE,
+    "order_outcome_log": ORDER_OUTCOME_LOG,
+    "ingest_bar_exports": INGEST_BAR_EXPORTS,
+    "time_slice": TIME_SLICE,
+    "three_candle_bracket_orders": THREE_CANDLE_BRACKET_ORDERS,
+    "momentum_alert_orders": MOMENTUM_ALERT_ORDERS,
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from fxlake.plans import bars, history, market, positions, reference_sql
+from fxlake.plans import bars, history, market, positions, reference_sql, signals
 from frames import duck, rows_of_duck, rows_of_spark, same_rows
 
 JOBS = {
@@ -37,6 +37,17 @@ JOBS = {
     "history_coverage": history.history_coverage,
     "ingest_terminal_bars": history.ingest_terminal_bars,
     "order_fill_rate": history.order_fill_rate,
+    "mark_to_market": positions.mark_to_market,
+    "average_entry": positions.average_entry,
+    "pooled_basket_closes": positions.pooled_basket_closes,
+    "stale_position_closes": positions.stale_position_closes,
+    "missing_side_entries": positions.missing_side_entries,
+    "position_lifecycle": positions.position_lifecycle,
+    "order_outcome_log": history.order_outcome_log,
+    "ingest_bar_exports": history.ingest_bar_exports,
+    "time_slice": history.time_slice,
+    "three_candle_bracket_orders": signals.three_candle_bracket_orders,
+    "momentum_alert_orders": signals.momentum_alert_orders,
 }
 
 

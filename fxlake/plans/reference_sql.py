@@ -553,6 +553,87 @@ SELECT symbol, ts, CAST(cls AS INTEGER) AS side, CAST(1 AS BIGINT) AS units,
 FROM p WHERE cls <> 0 AND pos % 3 = 0
 """)
 
+
+_HOURLY_MID = r""",
+hcut AS (SELECT max(ts) AS m FROM ticks),
+hm AS (
+  SELECT symbol, make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) * 3600000000) AS ts,
+         arg_min((bid + ask) / 2, (ts, quote_id)) AS open, arg_max((bid + ask) / 2, (ts, quote_id)) AS close,
+         arg_max(bid_pts + ask_pts, (ts, quote_id)) AS close2
+  FROM ticks GROUP BY symbol, 2
+)
+"""
+
+SMA_CROSSOVER_SIGNALS = with_ticks(_HOURLY_MID.lstrip(",\n") + r""",
+s AS (
+  SELECT symbol, ts, open, close,
+    CASE WHEN count(close) OVER w10 = 10 THEN avg(close) OVER w10 END AS fast,
+    CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS slow,
+    CASE WHEN count(close) OVER w20 = 20 THEN sign(sum(close2) OVER w10 * 20 - sum(close2) OVER w20 * 10) END AS d
+  FROM hm
+  WINDOW w10 AS (PARTITION BY symbol ORDER BY ts ROWS 9 PRECEDING),
+         w20 AS (PARTITION BY symbol ORDER BY ts ROWS 19 PRECEDING)
+),
+x AS (SELECT *, lag(d) OVER (PARTITION BY symbol ORDER BY ts) AS pd FROM s)
+SELECT symbol, ts, CAST(CASE WHEN d > 0 THEN 1 ELSE -1 END AS INTEGER) AS side, fast, slow
+FROM x WHERE d * pd = -1
+""")
+
+CROSSOVER_TRADES = with_ticks(_HOURLY_MID.lstrip(",\n") + r""",
+s AS (
+  SELECT symbol, ts, open,
+    CASE WHEN count(close) OVER w20 = 20 THEN sign(sum(close2) OVER w10 * 20 - sum(close2) OVER w20 * 10) END AS d,
+    lead(ts) OVER w AS nts, lead(open) OVER w AS nopen
+  FROM hm
+  WINDOW w10 AS (PARTITION BY symbol ORDER BY ts ROWS 9 PRECEDING),
+         w20 AS (PARTITION BY symbol ORDER BY ts ROWS 19 PRECEDING),
+         w AS (PARTITION BY symbol ORDER BY ts)
+),
+x AS (SELECT *, lag(d) OVER (PARTITION BY symbol ORDER BY ts) AS pd FROM s),
+fills AS (SELECT symbol, CASE WHEN d > 0 THEN 1 ELSE -1 END AS side, nts AS entry_ts, nopen AS entry_price
+          FROM x WHERE d * pd = -1 AND nts IS NOT NULL),
+t AS (SELECT *, lead(entry_ts) OVER w AS exit_ts, lead(entry_price) OVER w AS exit_price
+      FROM fills WINDOW w AS (PARTITION BY symbol ORDER BY entry_ts))
+SELECT symbol, entry_ts, CAST(side AS INTEGER) AS side, entry_price, exit_ts, exit_price,
+       side * (exit_price / entry_price - 1) - 0.002 * (1 + exit_price / entry_price) AS ret
+FROM t
+""")
+
+BOLLINGER_ORDERS = with_ticks(_HOURLY_MID.lstrip(",\n") + r""",
+b AS (
+  SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS bar_no,
+    CASE WHEN count(close) OVER w = 26 THEN avg(close) OVER w END AS mid,
+    CASE WHEN count(close) OVER w = 26 THEN stddev_samp(close) OVER w END AS dev
+  FROM hm WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS 25 PRECEDING)
+),
+sig AS (
+  SELECT symbol, ts + INTERVAL 1 HOUR AS end_ts,
+         CASE WHEN close < mid - 2 * dev THEN 1 WHEN close > mid + 2 * dev THEN -1 ELSE 0 END AS side
+  FROM b WHERE bar_no > 100 AND dev IS NOT NULL AND ts + INTERVAL 1 HOUR <= (SELECT m FROM hcut)
+)
+SELECT s.symbol, s.end_ts AS ts, CAST(s.side AS INTEGER) AS side, CAST(10000 AS BIGINT) AS units,
+       CASE WHEN s.side = 1 THEN l.ask ELSE l.bid END AS price, CAST(NULL AS DOUBLE) AS tp, CAST(NULL AS DOUBLE) AS sl
+FROM sig s JOIN LATERAL (""" + _latest_tick("s.symbol", "s.end_ts") + r""") l ON true
+WHERE s.side <> 0
+""")
+
+RANGE_BREAKOUT_ORDERS = with_ticks(r"""
+cut AS (SELECT max(ts) AS m FROM ticks),
+m1 AS (
+  SELECT symbol, make_timestamp(CAST(floor(epoch_us(ts) / 60000000) AS BIGINT) * 60000000) AS bts,
+         arg_min(bid_pts + ask_pts, (ts, quote_id)) AS o2, max(bid_pts + ask_pts) AS h2,
+         min(bid_pts + ask_pts) AS l2, arg_max(bid_pts + ask_pts, (ts, quote_id)) AS c2
+  FROM ticks GROUP BY symbol, 2
+),
+sig AS (
+  SELECT symbol, bts + INTERVAL 1 MINUTE AS end_ts, CASE WHEN o2 < c2 THEN 1 ELSE -1 END AS side
+  FROM m1 WHERE h2 - l2 >= 200 AND bts + INTERVAL 1 MINUTE <= (SELECT m FROM cut)
+)
+SELECT s.symbol, s.end_ts AS ts, CAST(s.side AS INTEGER) AS side, CAST(100 AS BIGINT) AS units,
+       CASE WHEN s.side = 1 THEN l.ask ELSE l.bid END AS price, CAST(NULL AS DOUBLE) AS tp, CAST(NULL AS DOUBLE) AS sl
+FROM sig s JOIN LATERAL (""" + _latest_tick("s.symbol", "s.end_ts") + r""") l ON true
+""")
+
 BY_QUERY = {
     "ingest_instruments": INGEST_INSTRUMENTS,
     "ingest_quotes": INGEST_QUOTES,
@@ -593,6 +674,10 @@ BY_QUERY = {
     "time_slice": TIME_SLICE,
     "three_candle_bracket_orders": THREE_CANDLE_BRACKET_ORDERS,
     "momentum_alert_orders": MOMENTUM_ALERT_ORDERS,
+    "sma_crossover_signals": SMA_CROSSOVER_SIGNALS,
+    "crossover_trades": CROSSOVER_TRADES,
+    "bollinger_orders": BOLLINGER_ORDERS,
+    "range_breakout_orders": RANGE_BREAKOUT_ORDERS,
 }
 
 

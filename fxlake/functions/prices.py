@@ -19,10 +19,6 @@ def to_points(price: Column, pts_per_unit: Column) -> Column:
     return F.round(price * pts_per_unit).cast("bigint")
 
 
-def from_points(points: Column, pts_per_unit: Column) -> Column:
-    """Whole points back to a price."""
-    return points.cast("double") / pts_per_unit
-
 
 def round_even(x: Column, digits: Column | int) -> Column:
     """Round half to even to ``digits`` places (NumPy's rule).
@@ -35,10 +31,6 @@ def round_even(x: Column, digits: Column | int) -> Column:
     return F.rint(x * scale) / scale
 
 
-def round_to_digits(x: Column, digits: Column) -> Column:
-    """Round a price difference to the symbol's digits (half to even)."""
-    return round_even(x, digits)
-
 
 def price_text(x: Column, digits: Column) -> Column:
     """Price text with exactly ``digits`` decimals, e.g. ``130.180``.

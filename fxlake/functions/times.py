@@ -37,9 +37,6 @@ def add_seconds(ts: Column, seconds: int | Column) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + s.cast("bigint") * F.lit(1_000_000))
 
 
-def elapsed_micros(later: Column, earlier: Column) -> Column:
-    return F.unix_micros(later) - F.unix_micros(earlier)
-
 
 def order_key(ts: Column, tie: Column) -> Column:
     """One exact decimal that orders rows by (ts, tie).

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.operators.orders import append_intents
-from fxlake.plans import bars, market, positions, signals
+from fxlake.plans import bars, market, signals
 from fxlake.sources import candles, quotes
 from fxlake.sources import positions as src
 from fxlake.sources.tables import read_raw

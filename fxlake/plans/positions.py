@@ -3,7 +3,7 @@ position-driven order rules."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.functions.prices import POINTS_PER_PIP
@@ -12,9 +12,8 @@ from fxlake.operators import positions as pos
 from fxlake.operators.asof import asof_join, asof_quote
 from fxlake.operators.indicators import mean_slope
 from fxlake.operators.numbering import number_in_order, running_max_in_order
-from fxlake.plans.market import quote_rows, symbols_dim, tick_cutoff, ticks
+from fxlake.plans.market import quote_rows, symbols_dim, tick_cutoff
 from fxlake.sources import positions as src
-from fxlake.sources.instruments import read_symbols
 from fxlake.sources.tables import read_raw
 
 WATCH_SYMBOL = "USD_JPY"

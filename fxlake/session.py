@@ -52,14 +52,3 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the session's ``spark.checkpoint.dir``; set ``default`` only when
-    it is unset (local runs and tests)."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        spark.conf.set("spark.checkpoint.dir", default)
-        spark.sparkContext.setCheckpointDir(default)
-        current = default
-    return current

@@ -17,12 +17,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its fixed schema (no inference)."""
     return spark.read.schema(RAW[name]).parquet(table_path(data_dir, name))
-
-
-def read_raw_stream(spark: SparkSession, data_dir: str, name: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one raw table as a file stream with its fixed schema."""
-    reader = spark.readStream.schema(RAW[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))

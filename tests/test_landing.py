@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from frames import rows_of_spark, same_rows
 from fxlake.operators import frames as fr
-from fxlake.plans import bars, land, market, positions, signals
+from fxlake.plans import bars, land, market, signals
 
 
 def test_land_quotes_splits_clean_and_quarantine(spark, sf0001, tmp_path):
@@ -50,7 +50,6 @@ def test_row_slice_and_append(spark):
     a = spark.createDataFrame([("123", "456", "789")], "x string, y string, z string")
     b = spark.createDataFrame([("234", "567", "890")], "x string, y string, z string")
     rows = fr.append_rows(a, b, a, b)
-    from pyspark.sql import Window
     rows = rows.withColumn("k", F.monotonically_increasing_id())
     page = fr.row_slice(rows.withColumn("t", F.timestamp_seconds("k")), "t", 1, 10)
     assert [r.x for r in page.orderBy("no").collect()] == ["234", "123", "234"]
@@ -60,3 +59,25 @@ def test_conform_selects_renames_and_casts(spark):
     df = spark.createDataFrame([("1", "2", "3"), ("4", "5", "x"), ("7", "8", "9")], "a string, b string, c string")
     out = fr.conform(df, {"a": "int", "c": "int"}, {"c": "cc"}, {"src": "test"})
     assert [tuple(r) for r in out.collect()] == [(1, 3, "test"), (4, None, "test"), (7, 9, "test")]
+
+
+def test_local_time_calendar_and_latest_value(spark):
+    from datetime import date, datetime
+    df = spark.createDataFrame([("X", datetime(2024, 3, 4, 15, 30), 1.0), ("X", datetime(2024, 3, 4, 16, 0), 2.0),
+                                ("Y", datetime(2024, 3, 4, 1, 0), 3.0)], "symbol string, ts timestamp, close double")
+    labels = [r[0] for r in df.select(fr.local_time(F.col("ts"), fmt="yyyy/MM/dd HH:mm")).collect()]
+    assert labels == ["2024/03/05 00:30", "2024/03/05 01:00", "2024/03/04 10:00"]
+    assert [r.date for r in fr.calendar_days(spark, "2024-02-28", 3).collect()] == \
+        [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)]
+    last = {r.symbol: r.close for r in fr.latest_value(df, ["close"]).collect()}
+    assert last == {"X": 2.0, "Y": 3.0}
+    top = fr.latest_n(df, 1).collect()
+    assert sorted((r.symbol, r.close, r["rank"]) for r in top) == [("X", 2.0, 1), ("Y", 3.0, 1)]
+
+
+def test_daily_ledger_job_writes_one_folder_per_day(spark, sf0001, tmp_path):
+    from fxlake.plans.ledgers import daily_grid_ledger, daily_grid_ledger_job
+    path = daily_grid_ledger_job(spark, sf0001, str(tmp_path / "ledger"))
+    days = sorted(d for d in os.listdir(path) if d.startswith("date="))
+    want = sorted(f"date={r.date}" for r in daily_grid_ledger(spark, sf0001).select("date").distinct().collect())
+    assert days == want and days

@@ -116,6 +116,12 @@ def net_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return pos.net_exposure(rest_positions(spark, data_dir))
 
 
+def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net amount held per REST poll and currency (base legs long, quote
+    legs short at the entry price)."""
+    return pos.currency_exposure(rest_positions(spark, data_dir), symbols_dim(spark, data_dir))
+
+
 def position_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return pos.lifecycle(rest_positions(spark, data_dir), rest_polls(spark, data_dir))
 

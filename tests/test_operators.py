@@ -243,3 +243,16 @@ def test_payloads_leave_out_absent_members(spark):
     assert m == {"order": {"type": "MARKET", "instrument": "USD_JPY", "units": "1",
                            "takeProfitOnFill": {"distance": "0.370"}}}
     assert f == {"action": 1, "symbol": "USDJPY", "volume": 0.1, "type": 0, "price": 130.31, "tp": 130.68}
+
+
+def test_currency_exposure_legs(spark):
+    from fxlake.operators.positions import currency_exposure
+    snap = T0
+    pos = spark.createDataFrame([(1, 9, snap, "USD_JPY", 1, 1000, 150.0), (1, 9, snap, "EUR_JPY", -1, 2000, 160.0),
+                                 (1, 9, snap, "EUR_USD", 1, 500, 1.08)],
+                                "poll_id long, account_id long, snapshot_ts timestamp, symbol string, side int, "
+                                "units long, open_price double")
+    dim = spark.createDataFrame([("USD_JPY", "USD", "JPY"), ("EUR_JPY", "EUR", "JPY"), ("EUR_USD", "EUR", "USD")],
+                                "symbol string, base string, quote string")
+    got = {r.currency: r.net_amount for r in currency_exposure(pos, dim).collect()}
+    assert got == pytest.approx({"USD": 1000 - 540.0, "JPY": -150000 + 320000, "EUR": -2000 + 500})

@@ -21,10 +21,15 @@ BAR_COLUMNS = ["symbol", "granularity", "component", "ts", "end_ts", "open", "hi
                "close", "volume", "complete"]
 
 
-def _component_price(component: str):
+def _component_price(component: str, prefix: str = ""):
+    """(price, twice-points) of a component from bid/ask columns."""
+    bid, ask = F.col(f"{prefix}bid"), F.col(f"{prefix}ask")
+    bid_pts, ask_pts = F.col(f"{prefix}bid_pts"), F.col(f"{prefix}ask_pts")
     if component == "mid":
-        return (F.col("bid") + F.col("ask")) / 2, F.col("bid_pts") + F.col("ask_pts")
-    return F.col(component), F.col(f"{component}_pts") * 2
+        return (bid + ask) / 2, bid_pts + ask_pts
+    if component == "bid":
+        return bid, bid_pts * 2
+    return ask, ask_pts * 2
 
 
 def resample(ticks: DataFrame, granularities=tuple(GRANULARITY_SECONDS), components=COMPONENTS,
@@ -47,23 +52,24 @@ def resample(ticks: DataFrame, granularities=tuple(GRANULARITY_SECONDS), compone
                         order_key(F.col("ts"), F.col("quote_id")).alias("_k"), grans.alias("_g"))
     base = base.select("*", F.col("_g.granularity").alias("granularity"), F.col("_g.sec").alias("sec"),
                        floor_time(F.col("ts"), F.col("_g.sec")).alias("bucket"))
+    # the first and last tick are picked once (four values each); every
+    # component's open and close are derived from them after the shuffle
     aggs = [F.count(F.lit(1)).alias("volume")]
+    for edge, pick in (("first_", F.min_by), ("last_", F.max_by)):
+        aggs += [pick(F.col(v), F.col("_k")).alias(edge + v) for v in ("bid", "ask", "bid_pts", "ask_pts")]
     for c in components:
         price, twice = _component_price(c)
-        aggs += [F.min_by(price, F.col("_k")).alias(f"{c}_open"),
-                 F.max(price).alias(f"{c}_high"),
-                 F.min(price).alias(f"{c}_low"),
-                 F.max_by(price, F.col("_k")).alias(f"{c}_close"),
-                 F.min_by(twice, F.col("_k")).alias(f"{c}_open2"),
-                 F.max(twice).alias(f"{c}_high2"),
-                 F.min(twice).alias(f"{c}_low2"),
-                 F.max_by(twice, F.col("_k")).alias(f"{c}_close2")]
+        aggs += [F.max(price).alias(f"{c}_high"), F.min(price).alias(f"{c}_low"),
+                 F.max(twice).alias(f"{c}_high2"), F.min(twice).alias(f"{c}_low2")]
     agg = base.groupBy("symbol", "granularity", "sec", "bucket").agg(*aggs)
-    comp = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("component"),
-                 *[F.col(f"{c}_{f}").alias(f) for f in
-                   ("open", "high", "low", "close", "open2", "high2", "low2", "close2")])
-        for c in components])).alias("_c")
+
+    def comp_struct(c):
+        o, o2 = _component_price(c, "first_")
+        cl, cl2 = _component_price(c, "last_")
+        return F.struct(F.lit(c).alias("component"), o.alias("open"), F.col(f"{c}_high").alias("high"),
+                        F.col(f"{c}_low").alias("low"), cl.alias("close"), o2.alias("open2"),
+                        F.col(f"{c}_high2").alias("high2"), F.col(f"{c}_low2").alias("low2"), cl2.alias("close2"))
+    comp = F.explode(F.array(*[comp_struct(c) for c in components])).alias("_c")
     out = agg.select("symbol", "granularity", "sec", "bucket", "volume", comp)
     end_ts = add_seconds(F.col("bucket"), F.col("sec"))
     complete = (end_ts <= cutoff) if cutoff is not None else F.lit(None).cast("boolean")

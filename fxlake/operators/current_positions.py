@@ -67,8 +67,8 @@ def merge_into(spark: SparkSession, table_dir: str, version: int, positions: Dat
         accounts = spark.read.parquet(os.path.join(base, "accounts"))
     new_current, new_accounts = merge(current, accounts, positions, polls)
     target = os.path.join(table_dir, f"v{version + 1:06d}")
-    new_current.write.mode("overwrite").parquet(os.path.join(target, "positions"))
-    new_accounts.write.mode("overwrite").parquet(os.path.join(target, "accounts"))
+    new_current.write.mode("errorifexists").parquet(os.path.join(target, "positions"))
+    new_accounts.write.mode("errorifexists").parquet(os.path.join(target, "accounts"))
     return version + 1
 
 

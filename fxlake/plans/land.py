@@ -68,7 +68,7 @@ def backtest_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     from fxlake.operators.backtest import crossover_trades, trade_summary
     trades = crossover_trades(ind.sma_crossover(h))
     paths = {"trades": os.path.join(out_dir, "trades"), "summary": os.path.join(out_dir, "summary")}
-    trades.write.mode("overwrite").parquet(paths["trades"])
+    trades.write.mode("errorifexists").parquet(paths["trades"])
     stored = spark.read.parquet(paths["trades"])
-    trade_summary(stored, h.select("symbol").distinct()).write.mode("overwrite").parquet(paths["summary"])
+    trade_summary(stored, h.select("symbol").distinct()).write.mode("errorifexists").parquet(paths["summary"])
     return paths

@@ -83,7 +83,7 @@ def fill_forward(df: DataFrame, cols, bucket: str = "day", key: str = "symbol",
     return d.drop("_b", *[f"_f_{c}" for c in cols], *[f"_c_{c}" for c in cols])
 
 
-def write_bars_by_date(bars: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_bars_by_date(bars: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store bars partitioned by date so a one-day read opens one folder."""
     (bars.repartition("date").sortWithinPartitions("symbol", "ts")
      .write.mode(mode).partitionBy("date").parquet(path))

@@ -64,7 +64,7 @@ def backfill(pages: DataFrame) -> DataFrame:
     return best_copies(candle_rows(pages)).select(*HISTORY_COLUMNS)
 
 
-def write_history(history: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_history(history: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store a history partitioned by symbol and granularity."""
     (history.repartition("symbol", "granularity", "component")
      .sortWithinPartitions("component", "ts")
@@ -90,7 +90,7 @@ def merge_pages(spark: SparkSession, history_path: str, batch_pages: DataFrame)
     batch = candle_rows(batch_pages)
     if not _exists(spark, history_path):
         best_copies(batch).select(*HISTORY_COLUMNS, "requested_ts", "page_id") \
-            .write.mode("overwrite").partitionBy("symbol", "granularity").parquet(history_path)
+            .write.mode("errorifexists").partitionBy("symbol", "granularity").parquet(history_path)
         return
     touched = batch.select("symbol", "granularity").distinct()
     current = _stored_rows(spark, history_path).join(touched, ["symbol", "granularity"], "left_semi")
@@ -118,8 +118,8 @@ def export_history(history: DataFrame, folder: str) -> tuple[str, str]:
     """Write a history as JSON records and as CSV with a header, timestamps
     as ISO-8601 UTC with microseconds; returns the two paths."""
     json_path, csv_path = os.path.join(folder, "json"), os.path.join(folder, "csv")
-    history.write.mode("overwrite").option("timestampFormat", ISO_MICROS).json(json_path)
-    history.write.mode("overwrite").option("header", True).option("timestampFormat", ISO_MICROS).csv(csv_path)
+    history.write.mode("errorifexists").option("timestampFormat", ISO_MICROS).json(json_path)
+    history.write.mode("errorifexists").option("header", True).option("timestampFormat", ISO_MICROS).csv(csv_path)
     return json_path, csv_path
 
 

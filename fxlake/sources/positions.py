@@ -81,7 +81,7 @@ def terminal_polls(snaps: DataFrame) -> DataFrame:
         "snapshot_id", "account_id", "snapshot_ts", (F.size("positions") == 0).alias("flat"))
 
 
-def write_positions(positions: DataFrame, polls: DataFrame, folder: str, mode: str = "overwrite") -> None:
+def write_positions(positions: DataFrame, polls: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Store positions and polls side by side, partitioned by snapshot date."""
     for name, df in (("positions", positions), ("polls", polls)):
         df.withColumn("date", F.to_date("snapshot_ts")).write.mode(mode).partitionBy("date") \

@@ -634,6 +634,36 @@ SELECT s.symbol, s.end_ts AS ts, CAST(s.side AS INTEGER) AS side, CAST(100 AS BI
 FROM sig s JOIN LATERAL (""" + _latest_tick("s.symbol", "s.end_ts") + r""") l ON true
 """)
 
+
+GRID_BOT_ACTIONS = with_ticks(_TERMINAL_POSITIONS + r""",
+held AS (SELECT DISTINCT account_id, symbol FROM positions WHERE symbol IS NOT NULL),
+grid AS (
+  SELECT p.snapshot_id, p.account_id, p.snapshot_ts, h.symbol, s.side, d.pts_per_unit
+  FROM polls p JOIN held h USING (account_id) CROSS JOIN (VALUES (1), (-1)) s(side) JOIN dim d USING (symbol)
+),
+q AS (
+  SELECT g.*, CASE WHEN g.side = 1 THEN l.ask ELSE l.bid END AS price,
+         CASE WHEN g.side = 1 THEN l.ask_pts ELSE l.bid_pts END AS price_pts
+  FROM grid g JOIN LATERAL (""" + _latest_tick("g.symbol", "g.snapshot_ts") + r""") l ON true
+),
+baskets AS (
+  SELECT snapshot_id, symbol, side, count(*) AS n, sum(coalesce(profit, 0)) AS profit,
+         arg_max(centilots, (open_ts, ticket)) AS last_c, arg_max(open_price, (open_ts, ticket)) AS last_price
+  FROM positions GROUP BY ALL
+),
+j AS (SELECT q.*, b.n, b.profit, b.last_c, round(b.last_price * q.pts_per_unit) AS last_pts
+      FROM q LEFT JOIN baskets b USING (snapshot_id, symbol, side))
+SELECT snapshot_id, account_id, symbol, CAST(side AS INTEGER) AS side, 'open' AS action, CAST(1 AS BIGINT) AS centilots,
+       price, CAST(NULL AS BIGINT) AS ticket FROM j WHERE n IS NULL
+UNION ALL
+SELECT snapshot_id, account_id, symbol, CAST(side AS INTEGER), 'add', CAST((3 * last_c + 1) // 2 AS BIGINT), price,
+       CAST(NULL AS BIGINT)
+FROM j WHERE n IS NOT NULL AND ((side = 1 AND price_pts < last_pts - 200) OR (side = -1 AND price_pts > last_pts + 200))
+UNION ALL
+SELECT j.snapshot_id, j.account_id, j.symbol, CAST(j.side AS INTEGER), 'close', p.centilots, j.price, p.ticket
+FROM j JOIN positions p USING (snapshot_id, symbol, side) WHERE j.n IS NOT NULL AND j.profit > 143 * j.n
+""")
+
 BY_QUERY = {
     "ingest_instruments": INGEST_INSTRUMENTS,
     "ingest_quotes": INGEST_QUOTES,
@@ -678,6 +708,7 @@ BY_QUERY = {
     "crossover_trades": CROSSOVER_TRADES,
     "bollinger_orders": BOLLINGER_ORDERS,
     "range_breakout_orders": RANGE_BREAKOUT_ORDERS,
+    "grid_bot_actions": GRID_BOT_ACTIONS,
 }
 
 

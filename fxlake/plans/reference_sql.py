@@ -664,6 +664,63 @@ SELECT j.snapshot_id, j.account_id, j.symbol, CAST(j.side AS INTEGER), 'close',
 FROM j JOIN positions p USING (snapshot_id, symbol, side) WHERE j.n IS NOT NULL AND j.profit > 143 * j.n
 """)
 
+
+def _snapshots(pairs: tuple[str, ...]) -> str:
+    """Snapshots every 5 s with a tick of any watched pair; each pair's last
+    tick at or before the bucket end."""
+    names = ", ".join(f"('{p}')" for p in pairs)
+    return r"""
+snap_pairs(symbol) AS (VALUES """ + names + r"""),
+watched AS (SELECT * FROM ticks WHERE symbol IN (SELECT symbol FROM snap_pairs)),
+ends AS (SELECT DISTINCT make_timestamp(CAST(floor(epoch_us(ts) / 5000000) AS BIGINT) * 5000000 + 5000000) AS e
+         FROM watched),
+sq AS (
+  SELECT e.e, p.symbol, l.ask, l.bid, l.ask_pts, l.bid_pts
+  FROM ends e CROSS JOIN snap_pairs p
+  LEFT JOIN LATERAL (SELECT ask, bid, ask_pts, bid_pts FROM watched t WHERE t.symbol = p.symbol AND t.ts <= e.e
+                     ORDER BY t.ts DESC, t.quote_id DESC LIMIT 1) l ON true
+),
+mv AS (SELECT *, ask_pts - lag(ask_pts) OVER w AS move_pts, ask - lag(ask) OVER w AS ask_move
+       FROM sq WINDOW w AS (PARTITION BY symbol ORDER BY e))
+"""
+
+
+CROSS_PAIR_JUMP_ORDERS = with_ticks(_snapshots(("GBP_JPY", "EUR_JPY", "USD_JPY")) + r""",
+pr(symbol, k) AS (VALUES ('GBP_JPY', 1), ('EUR_JPY', 2), ('USD_JPY', 3)),
+f AS (
+  SELECT e, arg_min(mv.symbol, k) FILTER (abs(move_pts) >= 100) AS symbol,
+         bool_or(move_pts <= -100) AS down
+  FROM mv JOIN pr USING (symbol) GROUP BY e HAVING count(*) FILTER (abs(move_pts) >= 100) > 0
+)
+SELECT f.symbol, f.e AS ts, CAST(CASE WHEN f.down THEN -1 ELSE 1 END AS INTEGER) AS side, mv.move_pts,
+       CAST(10 AS BIGINT) AS centilots,
+       CASE WHEN f.down THEN mv.bid ELSE mv.ask END AS price,
+       CAST(CASE WHEN f.down THEN mv.bid_pts ELSE mv.ask_pts END + CASE WHEN f.down THEN -300 ELSE 300 END AS DOUBLE)
+         / 1000 AS tp,
+       CAST(CASE WHEN f.down THEN mv.bid_pts ELSE mv.ask_pts END - CASE WHEN f.down THEN -300 ELSE 300 END AS DOUBLE)
+         / 1000 AS sl
+FROM f JOIN mv ON mv.e = f.e AND mv.symbol = f.symbol
+""")
+
+QUOTE_DIFFERENCE_LOG = with_ticks(_snapshots(("USD_JPY", "EUR_JPY", "GBP_JPY", "EUR_USD", "GBP_USD", "EUR_GBP")) + r""",
+dd AS (SELECT mv.*, round_even(ask_move * pow(10, i.digits), 0) / pow(10, i.digits) AS d
+       FROM mv JOIN instruments i ON i.alias = mv.symbol),
+w AS (
+  SELECT e - INTERVAL 5 SECOND AS ts,
+    max(ask) FILTER (symbol = 'USD_JPY') AS USD_JPY, max(ask) FILTER (symbol = 'EUR_JPY') AS EUR_JPY,
+    max(ask) FILTER (symbol = 'GBP_JPY') AS GBP_JPY, max(ask) FILTER (symbol = 'EUR_USD') AS EUR_USD,
+    max(ask) FILTER (symbol = 'GBP_USD') AS GBP_USD, max(ask) FILTER (symbol = 'EUR_GBP') AS EUR_GBP,
+    max(d) FILTER (symbol = 'USD_JPY') AS USD_JPY_d, max(d) FILTER (symbol = 'EUR_JPY') AS EUR_JPY_d,
+    max(d) FILTER (symbol = 'GBP_JPY') AS GBP_JPY_d, max(d) FILTER (symbol = 'EUR_USD') AS EUR_USD_d,
+    max(d) FILTER (symbol = 'GBP_USD') AS GBP_USD_d, max(d) FILTER (symbol = 'EUR_GBP') AS EUR_GBP_d
+  FROM dd GROUP BY e
+)
+SELECT row_number() OVER (ORDER BY ts) AS no, * FROM w
+""")
+
+
+SNAPSHOT_PAGE = "SELECT * FROM (" + QUOTE_DIFFERENCE_LOG + ") WHERE no > 1 AND no <= 50"
+
 BY_QUERY = {
     "ingest_instruments": INGEST_INSTRUMENTS,
     "ingest_quotes": INGEST_QUOTES,
@@ -709,6 +766,9 @@ BY_QUERY = {
     "bollinger_orders": BOLLINGER_ORDERS,
     "range_breakout_orders": RANGE_BREAKOUT_ORDERS,
     "grid_bot_actions": GRID_BOT_ACTIONS,
+    "cross_pair_jump_orders": CROSS_PAIR_JUMP_ORDERS,
+    "quote_difference_log": QUOTE_DIFFERENCE_LOG,
+    "snapshot_page": SNAPSHOT_PAGE,
 }
 
 

@@ -107,7 +107,7 @@ def grid_bot_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = grid.join(_dim(spark, data_dir), "symbol")
     q = asof_quote(grid, quote_rows(spark, data_dir), "snapshot_ts").filter(F.col("q_ts").isNotNull())
     q = q.withColumn("price_pts", o.entry_price_pts(F.col("side"))).withColumn("price", o.entry_price(F.col("side")))
-    return pos.grid_actions(positions, polls, q)
+    return pos.grid_actions(positions, q)
 
 
 # -- REST polls ----------------------------------------------------------------

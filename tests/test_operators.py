@@ -171,13 +171,12 @@ def test_grid_actions_close_threshold_and_ladder(spark):
     positions = spark.createDataFrame(pos, "snapshot_id long, account_id long, snapshot_ts timestamp, ticket long, "
                                            "symbol string, side int, centilots long, open_ts timestamp, "
                                            "open_price double, profit double")
-    polls = positions.select("snapshot_id", "account_id", "snapshot_ts").distinct()
     grid = spark.createDataFrame([(1, 7, "USD_JPY", 1, 98799, 98.799, 1000), (2, 7, "USD_JPY", 1, 98801, 98.801, 1000),
                                   (1, 7, "USD_JPY", -1, 98790, 98.79, 1000)],
                                  "snapshot_id long, account_id long, symbol string, side int, price_pts long, "
                                  "price double, pts_per_unit long")
     got = sorted((r.snapshot_id, r.side, r.action, r.centilots, r.ticket) for r in
-                 grid_actions(positions, polls, grid).collect())
+                 grid_actions(positions, grid).collect())
     assert got == [(1, -1, "open", 1, None), (1, 1, "add", 5, None),
                    (2, 1, "close", 2, 21), (2, 1, "close", 3, 22)]
 

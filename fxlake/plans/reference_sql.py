@@ -721,6 +721,39 @@ SELECT row_number() OVER (ORDER BY ts) AS no, * FROM w
 
 SNAPSHOT_PAGE = "SELECT * FROM (" + QUOTE_DIFFERENCE_LOG + ") WHERE no > 1 AND no <= 50"
 
+
+SLOPE_CADENCE_ORDERS = with_ticks(_TRADE_POSITIONS + r""",
+pl AS (SELECT poll_id, account_id, snapshot_ts, len(trades) = 0 AS flat,
+              row_number() OVER (PARTITION BY account_id ORDER BY snapshot_ts, poll_id) AS rn FROM trade_polls),
+f AS (SELECT *, coalesce(max(CASE WHEN flat THEN rn END) OVER (PARTITION BY account_id ORDER BY snapshot_ts, poll_id
+                                                               ROWS UNBOUNDED PRECEDING), 0) AS f FROM pl),
+due AS (SELECT * FROM f WHERE (rn - f) % 10 = 0),
+cut AS (SELECT max(ts) AS m FROM ticks),
+m1 AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(ts) / 60000000) AS BIGINT) * 60000000) AS bts,
+         arg_max(bid_pts + ask_pts, (ts, quote_id)) AS c2
+  FROM ticks WHERE symbol = 'USD_JPY' GROUP BY 1
+),
+mm AS (
+  SELECT bts + INTERVAL 1 MINUTE AS end_ts,
+         CASE WHEN count(*) OVER w = 3 THEN round_even(CAST(sum(c2) OVER w AS DECIMAL(38, 6)) / 60, 0) END AS m
+  FROM m1 WHERE bts + INTERVAL 1 MINUTE <= (SELECT m FROM cut)
+  WINDOW w AS (ORDER BY bts ROWS 2 PRECEDING)
+),
+sl AS (SELECT end_ts, CASE WHEN m IS NOT NULL AND lag(m) OVER (ORDER BY end_ts) IS NOT NULL
+                           THEN CASE WHEN m > lag(m) OVER (ORDER BY end_ts) THEN 1 ELSE -1 END END AS side
+       FROM mm),
+d AS (
+  SELECT due.*, (SELECT side FROM sl WHERE sl.end_ts <= due.snapshot_ts ORDER BY sl.end_ts DESC LIMIT 1) AS side
+  FROM due
+)
+SELECT d.account_id, d.poll_id, 'USD_JPY' AS symbol, d.snapshot_ts AS ts, CAST(d.side AS INTEGER) AS side,
+       CAST(1 AS BIGINT) AS units, CASE WHEN d.side = 1 THEN l.ask ELSE l.bid END AS price,
+       CAST(NULL AS DOUBLE) AS tp, CAST(NULL AS DOUBLE) AS sl
+FROM d JOIN LATERAL (""" + _latest_tick("'USD_JPY'", "d.snapshot_ts") + r""") l ON true
+WHERE d.side IS NOT NULL
+""")
+
 BY_QUERY = {
     "ingest_instruments": INGEST_INSTRUMENTS,
     "ingest_quotes": INGEST_QUOTES,
@@ -769,6 +802,7 @@ BY_QUERY = {
     "cross_pair_jump_orders": CROSS_PAIR_JUMP_ORDERS,
     "quote_difference_log": QUOTE_DIFFERENCE_LOG,
     "snapshot_page": SNAPSHOT_PAGE,
+    "slope_cadence_orders": SLOPE_CADENCE_ORDERS,
 }
 
 

@@ -754,6 +754,22 @@ FROM d JOIN LATERAL (""" + _latest_tick("'USD_JPY'", "d.snapshot_ts") + r""") l
 WHERE d.side IS NOT NULL
 """)
 
+
+FLAT_GATE_INTENTS = r"""
+WITH intents AS (""" + THREE_CANDLE_BRACKET_ORDERS + r"""),
+""" + _TRADE_POSITIONS.strip() + r""",
+held AS (SELECT DISTINCT account_id, symbol FROM positions WHERE symbol IS NOT NULL),
+pairs AS (SELECT h.account_id, i.* FROM intents i JOIN held h USING (symbol)),
+decided AS (
+  SELECT p.*, l.poll_id, l.snapshot_ts AS poll_ts
+  FROM pairs p JOIN LATERAL (SELECT poll_id, snapshot_ts FROM trade_polls t
+                             WHERE t.account_id = p.account_id AND t.snapshot_ts <= p.ts
+                             ORDER BY t.snapshot_ts DESC, t.poll_id DESC LIMIT 1) l ON true
+)
+SELECT account_id, symbol, ts, side, units, price, tp, sl, poll_ts FROM decided d
+WHERE NOT EXISTS (SELECT 1 FROM positions x WHERE x.poll_id = d.poll_id AND x.symbol = d.symbol)
+"""
+
 BY_QUERY = {
     "ingest_instruments": INGEST_INSTRUMENTS,
     "ingest_quotes": INGEST_QUOTES,
@@ -803,6 +819,7 @@ BY_QUERY = {
     "quote_difference_log": QUOTE_DIFFERENCE_LOG,
     "snapshot_page": SNAPSHOT_PAGE,
     "slope_cadence_orders": SLOPE_CADENCE_ORDERS,
+    "flat_gate_intents": FLAT_GATE_INTENTS,
 }
 
 

@@ -270,13 +270,48 @@ def long_ledger(prices: DataFrame, params: LongGrid = LongGrid(), keys=("symbol"
     return prices.select(*cols).groupBy(*keys).applyInPandas(run, LONG_LEDGER_SCHEMA)
 
 
+def sweep_ledgers(prices: DataFrame, settings: list[TwoSidedGrid], keys=("symbol", "date")) -> DataFrame:
+    """Replay the two-sided rules under several parameter settings at once.
+
+    Each price row is repeated once per setting (a short, fixed list) and the
+    replay runs per (setting, symbol-day) group, so the settings are spread
+    over the cluster like any other groups.  Output: ledger rows with a
+    ``setting`` index.
+    """
+    from dataclasses import astuple
+    table = [astuple(s) for s in settings]
+    has_digits = "digits" in prices.columns
+    cols = ["symbol", "date", "ts", "bid", "ask"] + (["digits"] if has_digits else [])
+    schema = T.StructType([T.StructField("setting", T.IntegerType())] + LEDGER_SCHEMA.fields)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
+        k = int(pdf["setting"].iloc[0])
+        p = TwoSidedGrid(*table[k])
+        if has_digits:
+            p = params_for_digits(int(pdf["digits"].iloc[0]), p)
+        res = replay_two_sided(pdf["bid"].to_numpy(dtype=float, na_value=np.nan),
+                               pdf["ask"].to_numpy(dtype=float, na_value=np.nan), p)
+        out = pd.DataFrame(res)
+        for c in ("symbol", "date", "ts", "bid", "ask"):
+            out[c] = pdf[c].values
+        out["setting"] = k
+        for c in ("setting", "type", "buy_position", "sell_position", "buy_type", "sell_type"):
+            out[c] = out[c].astype("Int32")
+        return out[[f.name for f in schema.fields]]
+
+    expanded = prices.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))).alias("setting"))
+    return expanded.groupBy("setting", *keys).applyInPandas(run, schema)
+
+
 def daily_summary(ledger: DataFrame) -> DataFrame:
     """Per symbol-day: events of each type (both sides counted), realised
     profit, and the open profit left at the day's last row."""
     counts = [F.sum((F.coalesce(F.col("buy_type") == t, F.lit(False)) |
                      F.coalesce(F.col("sell_type") == t, F.lit(False))).cast("int")).cast("bigint").alias(f"type{t}")
               for t in range(1, 9)]
-    return ledger.groupBy("symbol", "date").agg(
+    keys = (["setting"] if "setting" in ledger.columns else []) + ["symbol", "date"]
+    return ledger.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"), *counts, F.sum("realised").alias("realised"),
         F.max_by("open_profit", "ts").alias("open_profit"))
 

@@ -53,3 +53,26 @@ def long_grid_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         symbols_dim(spark, data_dir).select("symbol", "digits"), "symbol")
     prices = bars.select("symbol", "ts", F.col("open").alias("bid"), F.col("open").alias("ask"), "digits")
     return lg.long_ledger(prices)
+
+
+# Grid settings compared by the sweep: the original rule set, then shorter
+# ranges (step / take-profit / loss-cut in pips, position limit).
+SWEEP_SETTINGS = [
+    lg.TwoSidedGrid(),
+    lg.TwoSidedGrid(step=50, take_profit=25, loss_cut=100, position_limit=6),
+    lg.TwoSidedGrid(step=20, take_profit=10, loss_cut=30, position_limit=4),
+    lg.TwoSidedGrid(step=10, take_profit=5, loss_cut=20, position_limit=3),
+]
+
+
+def grid_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily outcome of the two-sided grid under each setting of
+    :data:`SWEEP_SETTINGS`: events by type, realised profit and the open
+    profit left at the day's end, with the setting's parameters."""
+    from pyspark.sql import functions as F2
+    summary = lg.daily_summary(lg.sweep_ledgers(_minute_prices(spark, data_dir), SWEEP_SETTINGS))
+    params = spark.createDataFrame(
+        [(i, float(s.step), float(s.take_profit), float(s.loss_cut), int(s.position_limit))
+         for i, s in enumerate(SWEEP_SETTINGS)],
+        "setting int, step_pips double, take_profit_pips double, loss_cut_pips double, position_limit int")
+    return summary.join(F2.broadcast(params), "setting")

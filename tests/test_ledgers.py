@@ -66,3 +66,17 @@ def test_ledger_groups_reset_daily(spark):
     assert types == [2, 6, 5, 2, 6, 5]
     summ = daily_summary(led).orderBy("date").collect()
     assert [(r.type1, r.type2, r.type3, r.type5, r.type6, r.realised) for r in summ] == [(1, 2, 1, 1, 1, 568.0)] * 2
+
+
+def test_sweep_default_setting_equals_daily_summary(spark, sf001):
+    from frames import rows_of_spark, same_rows
+    from fxlake.plans import ledgers
+    sweep = ledgers.grid_parameter_sweep(spark, sf001)
+    base = sweep.filter("setting = 0").select(*daily_summary_columns())
+    ok, msg = same_rows(rows_of_spark(base), rows_of_spark(ledgers.grid_ledger_daily_summary(spark, sf001)))
+    assert ok, msg
+    assert sweep.select("setting").distinct().count() == len(ledgers.SWEEP_SETTINGS)
+
+
+def daily_summary_columns():
+    return ["symbol", "date", "rows"] + [f"type{t}" for t in range(1, 9)] + ["realised", "open_profit"]

@@ -14,6 +14,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All event times are UTC: dates, hours and zone-less time text are
+    read in UTC whatever the session was started with."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its fixed schema (no inference)."""
+    """Read one raw table with its fixed schema (no inference), in a UTC
+    session."""
+    use_utc(spark)
     return spark.read.schema(RAW[name]).parquet(table_path(data_dir, name))

@@ -4,7 +4,6 @@ log."""
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,21 +16,6 @@ from fxlake.sources.tables import read_raw
 DEFAULT_MERGE_BATCHES = 4
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the session's ``spark.checkpoint.dir``.
-
-    When the setting is missing (a local session) a private temporary
-    folder is made and set as the checkpoint folder for this session.
-    """
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        local = tempfile.mkdtemp(prefix="fxlake-")
-        spark.conf.set("spark.checkpoint.dir", local)
-        spark.sparkContext.setCheckpointDir(local)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    return shared_dir(spark, name)
-
-
 def backfill_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping candle pages combined into one history (each bar once)."""
     return candles.backfill(read_raw(spark, data_dir, "candle_pages"))
@@ -50,7 +34,7 @@ def merge_candle_history(spark: SparkSession, data_dir: str, batches: int = DEFA
     merged into the stored history, re-apply the last load, and return the
     final table."""
     pages = read_raw(spark, data_dir, "candle_pages")
-    path = os.path.join(work_dir(spark, "candle-history"), "history")
+    path = os.path.join(shared_dir(spark, "candle-history"), "history")
     loads = split_by_time(pages, "requested_ts", batches)
     for load in loads:
         candles.merge_pages(spark, path, load)
@@ -83,7 +67,7 @@ def export_history(spark: SparkSession, data_dir: str) -> DataFrame:
     JSON copy read back."""
     h = backfill_candle_history(spark, data_dir).filter(
         (F.col("granularity") == "H1") & (F.col("component") == "mid"))
-    folder = work_dir(spark, "export-history")
+    folder = shared_dir(spark, "export-history")
     json_path, _ = candles.export_history(h, folder)
     return candles.read_exported_json(spark, json_path, h.schema).select(*candles.HISTORY_COLUMNS)
 
@@ -104,7 +88,7 @@ def store_bar_exports(spark: SparkSession, data_dir: str, path: str) -> None:
 
 def time_slice(spark: SparkSession, data_dir: str, day: str = "2024-03-05") -> DataFrame:
     """One UTC day of stored minute bars (stored by date, read pruned)."""
-    path = os.path.join(work_dir(spark, "minute-bars"), "bars")
+    path = os.path.join(shared_dir(spark, "minute-bars"), "bars")
     store_bar_exports(spark, data_dir, path)
     return bar_files.read_day(spark, path, day).select(
         "symbol", "ts", "open", "high", "low", "close", "volume", "spread")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.operators import ledger as lg
-from fxlake.plans.history import ingest_bar_exports, ingest_terminal_bars, work_dir
+from fxlake.plans.history import ingest_bar_exports, ingest_terminal_bars
+from fxlake.session import shared_dir
 from fxlake.plans.market import symbols_dim
 
 
@@ -35,7 +36,7 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 
 def daily_grid_ledger_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> str:
     """Compute the daily ledgers and write one per day; returns the path."""
-    path = out_path or os.path.join(work_dir(spark, "grid-ledger"), "ledger")
+    path = out_path or os.path.join(shared_dir(spark, "grid-ledger"), "ledger")
     write_ledger(daily_grid_ledger(spark, data_dir), path)
     return path
 

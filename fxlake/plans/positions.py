@@ -225,9 +225,10 @@ def merge_open_positions(spark: SparkSession, data_dir: str, batches: int = 4) -
     final table: each account's trades as of its latest poll."""
     import os
     from fxlake.operators import current_positions as cp
-    from fxlake.plans.history import split_by_time, work_dir
+    from fxlake.plans.history import split_by_time
+    from fxlake.session import shared_dir
     raw = read_raw(spark, data_dir, "trade_polls")
-    table_dir = os.path.join(work_dir(spark, "open-positions"), "current")
+    table_dir = os.path.join(shared_dir(spark, "open-positions"), "current")
     version = 0
     loads = split_by_time(raw, "received_ts", batches)
     for load in loads + loads[-1:]:

@@ -3,7 +3,7 @@ folder for checkpoints and intermediate tables."""
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,14 +41,27 @@ def get_session(master: str | None = None, app_name: str = "fxlake",
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the cluster's checkpoint folder.
+    """A fresh folder name below the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``; it must be shared storage
-    visible to every executor.  Raises when the setting is missing so that a
-    job never falls back to a machine-local folder.
+    The folder comes from ``spark.checkpoint.dir``.  Where that is unset, a
+    folder on the cluster's default file system is chosen and set for this
+    session; a default file system that is local to one machine is accepted
+    only when Spark runs on that machine alone.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+        base = _default_shared_dir(spark)
+        spark.conf.set("spark.checkpoint.dir", base)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(base)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _default_shared_dir(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    files = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+    if files.getUri().getScheme() != "file":
+        return f"{files.getHomeDirectory().toString()}/fxlake-work"
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="fxlake-")

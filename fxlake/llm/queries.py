@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import bpe, quality_classifier, quality_rules, source_mixing, token_counts, token_files
+from fxlake.llm import (bpe, line_dedup, ngram_join, quality_classifier, quality_rules, source_mixing, token_counts, token_files,
+                        vector_search)
 from fxlake.llm.tables import read_table
 from fxlake.session import shared_dir
 
@@ -84,3 +85,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_classifier.train(labels, docs)
     return docs.select("doc_id", (fold == 0).alias("held_out"), quality_classifier.score(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= PASS_SCORE).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector,
+    in whole numbers of a 64th."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").where(vector_search.usable(F.col("embedding")))
+    whole = rows.select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("bigint")).alias("vector"))
+    found = vector_search.top_k(whole.where("id is not null"), whole.where("id % 20 = 0"), 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, each long line kept only in the first document that has it or one like it."""
+    return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return ngram_join.near_duplicates(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")

@@ -32,6 +32,14 @@ def round_even(x: Column, digits: Column | int) -> Column:
 
 
 
+def divide_half_even(amount: Column, by: int) -> Column:
+    """Whole number nearest to ``amount / by``, halves to the even one."""
+    rest = F.pmod(amount, F.lit(by))
+    down = ((amount - rest) / by).cast("bigint")
+    odd = F.pmod(down, F.lit(2)) == 1
+    return down + F.when((2 * rest > by) | ((2 * rest == by) & odd), 1).otherwise(0)
+
+
 def price_text(x: Column, digits: Column) -> Column:
     """Price text with exactly ``digits`` decimals, e.g. ``130.180``.
 

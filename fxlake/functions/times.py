@@ -22,7 +22,8 @@ def epoch_seconds(seconds: Column) -> Column:
 
 
 def epoch_millis(millis: Column) -> Column:
-    return F.timestamp_millis(millis)
+    """Epoch milliseconds as a timestamp; null outside the years 1 to 9999."""
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(millis))
 
 
 def floor_time(ts: Column, seconds: int | Column) -> Column:

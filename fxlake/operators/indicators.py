@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Steps per unit that hold every mid price as a whole number.
+PRICE_STEPS = 200_000
+
+
 def by_symbol(order: str = "ts", key: str = "symbol"):
     return Window.partitionBy(key).orderBy(order)
 
@@ -42,6 +46,23 @@ def rolling_means(bars: DataFrame, windows=(3, 10, 20, 26), std_window: int = 26
     return bars.select("*", *cols)
 
 
+def outside_band(n: int, k: float) -> Column:
+    """+1 where close is strictly below its ``k``-deviation band over the last
+    ``n`` closes, -1 where strictly above, else 0.
+
+    Decided on whole price steps c with their sum S and sum of squares Q, so
+    rounding never puts a flat price outside:
+    |c - S/n| > k * deviation  <=>  (n-1)(nc - S)^2 > k^2 n (nQ - S^2).
+    """
+    whole = lambda c: c.cast("decimal(38,0)")
+    c = F.round(F.col("close") * PRICE_STEPS).cast("bigint")
+    total, squares = F.sum(c).over(last_n(n)), F.sum(whole(c) * c).over(last_n(n)).cast("decimal(38,0)")
+    away = whole(c * n - total)
+    spread = whole(squares * n) - whole(whole(total) * total)
+    outside = (away * away * (n - 1)).cast("double") > (spread * n).cast("double") * (k * k)
+    return F.when(outside, -F.signum(away.cast("double"))).otherwise(0)
+
+
 def bollinger(bars: DataFrame, n: int = 26, k: float = 2.0, warmup: int = 100) -> DataFrame:
     """Bands at mean ± k deviations of the last n closes.
 
@@ -55,9 +76,7 @@ def bollinger(bars: DataFrame, n: int = 26, k: float = 2.0, warmup: int = 100) -
     out = out.withColumn("upper", F.col("mid") + F.lit(k) * F.col("dev")) \
         .withColumn("lower", F.col("mid") - F.lit(k) * F.col("dev"))
     sig = (F.when((F.col("bar_no") <= warmup) | F.col("lower").isNull(), 0)
-           .when(F.col("close") < F.col("lower"), 1)
-           .when(F.col("close") > F.col("upper"), -1)
-           .otherwise(0))
+           .otherwise(outside_band(n, k)))
     return out.withColumn("signal", sig.cast("int"))
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.functions.prices import POINTS_PER_PIP
+from fxlake.functions.prices import POINTS_PER_PIP, divide_half_even
 from fxlake.operators import orders as o
 from fxlake.operators import positions as pos
 from fxlake.operators.asof import asof_join, asof_quote
@@ -140,8 +140,7 @@ def stale_closes(positions: DataFrame, ticks_df: DataFrame, max_age_s: int = 360
     due = positions.filter(by_age | by_profit).select(
         "account_id", "poll_id", "ticket", "symbol", F.col("snapshot_ts").alias("ts"),
         (-F.col("side")).cast("int").alias("side"), "units",
-        F.bround(age_us.cast("decimal(38,0)") / F.lit(60_000_000).cast("decimal(38,0)"), 0)
-        .cast("bigint").alias("age_min"),
+        divide_half_even(age_us, 60_000_000).alias("age_min"),
         F.when(by_age, "age").otherwise("profit").alias("reason"), F.col("side").alias("_pos_side"))
     q = asof_quote(due, ticks_df, "ts")
     return q.select("account_id", "poll_id", "ticket", "symbol", "ts", "side", "units", "age_min", "reason",

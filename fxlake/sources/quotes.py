@@ -27,12 +27,18 @@ TICK_COLUMNS = ["quote_id", "symbol", "ts", "bid", "ask", "bid_pts", "ask_pts",
 OUTCOMES = ("repeat", "unknown_symbol", "bad_time", "bad_price", "crossed", "clean")
 
 
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+#: Larger numbers are no prices, and their points would not fit a ``bigint``.
+MOST_PRICE = 1e9
+
+
 def _price(text: Column) -> Column:
-    return F.trim(text).try_cast("double")
+    """A plain decimal number; null for any other text."""
+    return F.when(F.trim(text).rlike(PLAIN_NUMBER), F.trim(text).try_cast("double"))
 
 
 def _bad_price(p: Column) -> Column:
-    return p.isNull() | F.isnan(p) | (p <= 0)
+    return p.isNull() | (p <= 0) | (p > MOST_PRICE)
 
 
 def parse_quotes(raw: DataFrame, syms: DataFrame, keep=()) -> DataFrame:
@@ -60,8 +66,8 @@ def parse_quotes(raw: DataFrame, syms: DataFrame, keep=()) -> DataFrame:
         F.col("_sym").alias("symbol"),
         F.col("_norm").alias("instrument"),
         "ts", "bid", "ask",
-        to_points(F.col("bid"), F.col("pts_per_unit")).alias("bid_pts"),
-        to_points(F.col("ask"), F.col("pts_per_unit")).alias("ask_pts"),
+        to_points(F.when(~_bad_price(F.col("bid")), F.col("bid")), F.col("pts_per_unit")).alias("bid_pts"),
+        to_points(F.when(~_bad_price(F.col("ask")), F.col("ask")), F.col("pts_per_unit")).alias("ask_pts"),
         "tradeable", "feed", "received_ts", "digits", "pts_per_unit", *keep,
         outcome.alias("outcome"),
     )

@@ -46,13 +46,11 @@ def test_order_intents_append(spark, sf0001, tmp_path):
 
 
 def test_row_slice_and_append(spark):
-    # rows a = (123, 456, 789) and b = (234, 567, 890); append a, b, a, b; skip one
-    a = spark.createDataFrame([("123", "456", "789")], "x string, y string, z string")
-    b = spark.createDataFrame([("234", "567", "890")], "x string, y string, z string")
-    rows = fr.append_rows(a, b, a, b)
-    rows = rows.withColumn("k", F.monotonically_increasing_id())
-    page = fr.row_slice(rows.withColumn("t", F.timestamp_seconds("k")), "t", 1, 10)
-    assert [r.x for r in page.orderBy("no").collect()] == ["234", "123", "234"]
+    morning = spark.createDataFrame([(60, "EURUSD"), (0, "USDJPY")], "second int, symbol string")
+    evening = spark.createDataFrame([(180, "GBPUSD"), (120, "AUDUSD"), (240, "NZDUSD")], "second int, symbol string")
+    rows = fr.append_rows(morning, evening).withColumn("ts", F.timestamp_seconds("second"))
+    page = fr.row_slice(rows, "ts", 1, 3)
+    assert [r.symbol for r in page.orderBy("no").collect()] == ["EURUSD", "AUDUSD", "GBPUSD"]
 
 
 def test_conform_selects_renames_and_casts(spark):

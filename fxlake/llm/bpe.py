@@ -30,6 +30,7 @@ WORD_END = re.compile(f"[^{SPACES}](?=[{SPACES}])")
 # the split of byte-level BPE vocabularies, over the letters that ``shape`` leaves
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[a-z]+| ?0+| ?[^\sa-z0]+|\s+(?!\S)|\s+")
 BLOCK_CHARS = 1 << 16
+BLOCK_WORDS = 1 << 16
 MEMO_WORDS = 1 << 18
 MEMO_CHARS = 48
 
@@ -50,6 +51,27 @@ class Memo(dict):
         return value
 
 
+class WordTable(dict):
+    """A bounded table of results for words; those of all unseen words of a block are made together."""
+
+    def __init__(self, make: Callable[[list[str]], Iterable]):
+        super().__init__()
+        self.make = make
+
+    def look_up(self, words: list[str]) -> list:
+        new = set(words).difference(self)
+        if len(self) + len(new) > MEMO_WORDS:
+            self.clear()
+            new = set(words)
+        new = list(new)
+        self.update(zip(new, self.make(new)))
+        found = list(map(self.__getitem__, words))
+        for word in new:
+            if len(word) > MEMO_CHARS:
+                del self[word]
+        return found
+
+
 SPLIT = pre_tokenizers.ByteLevel(add_prefix_space=False)
 
 
@@ -134,7 +156,8 @@ class ByteBpe:
         self.lookahead = sufficient_lookahead((raw(a), raw(b)) for a, b in pairs)
         names = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(names)})") if names else None
-        self.words = Memo(self._word)
+        self._pair_tables(vocab)
+        self.words = WordTable(self.encode_words)
 
     def merge(self, data: bytes) -> list[int]:
         """Token ids of ``data``: the earliest merge in the list first, left to right."""
@@ -151,6 +174,54 @@ class ByteBpe:
                 ranks[i] = rank_of((joined, ids[i + 1]), none)
         return ids
 
+    def _pair_tables(self, vocab: dict[str, int]) -> None:
+        """Merges as arrays for ``merge_all``; the id after the last one stands between pieces."""
+        self.between = max([*vocab.values(), *self.special.values()]) + 1
+        pairs = np.array([(a * (self.between + 1) + b, rank) for (a, b), rank in self.ranks.items()] or [(0, self.no_rank)], np.int64)
+        self.pair_keys, self.pair_ranks = pairs[np.argsort(pairs[:, 0])].T.copy()
+        self.joined = np.array([joined for _, _, joined in self.merges], np.int64)
+        self.first_ids = np.array([*self.byte_ids, self.between], np.int64)
+        a, b = np.divmod(np.arange(257 * 257), 257)
+        self.first_ranks = self._ranks_of(self.first_ids[a], self.first_ids[b])
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left * (self.between + 1) + right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], self.no_rank)
+
+    def merge_all(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of many short pieces, end to end, and the number of tokens of each.
+
+        Gives what ``merge`` gives: every pass does the next merge of each piece
+        that still has one.
+        """
+        if not parts:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
+        ends = np.cumsum(lengths)
+        data = np.full(int(lengths.sum()), 256, np.int64)
+        inside = np.ones(len(data), bool)
+        inside[ends - 1] = False
+        data[inside] = np.frombuffer(b"".join(parts), np.uint8)
+        out, is_token = np.zeros(len(data), np.int32), np.zeros(len(data), bool)
+        ids, place, starts = self.first_ids[data], np.arange(len(data)), ends - lengths
+        ranks = self.first_ranks[data * 257 + np.roll(data, -1)]
+        while len(ids):
+            best = np.minimum.reduceat((ranks << 32) + np.arange(len(ids)), starts)
+            going = best >> 32 < self.no_rank
+            at = best[going] & (1 << 32) - 1
+            ids[at] = self.joined[best[going] >> 32]
+            sizes = np.diff(starts, append=len(ids))
+            stays = np.repeat(going, sizes)
+            done = ~stays
+            out[place[done]], is_token[place[done]] = ids[done], ids[done] != self.between
+            ranks[at - 1] = self._ranks_of(ids[at - 1], ids[at])
+            ranks[at] = self._ranks_of(ids[at], ids[at + 2])
+            stays[at + 1] = False
+            ids, place, ranks = ids[stays], place[stays], ranks[stays]
+            starts = np.cumsum(sizes[going] - 1) - (sizes[going] - 1)
+        return out[is_token], np.add.reduceat(is_token, ends - lengths, dtype=np.int64)
+
     def stream(self, blocks: Iterable[bytes]) -> Iterator[int]:
         """Tokens of one piece given in blocks, each emitted once it is final."""
         held = b""
@@ -168,27 +239,64 @@ class ByteBpe:
             held = held[end:]
         yield from self.merge(held)
 
-    def piece(self, piece: str) -> Iterator[int]:
-        data = piece.encode()
+    def piece(self, data: bytes) -> Iterator[int]:
         step = 2 * self.lookahead
         if len(data) <= step:
             return iter(self.merge(data))
         return self.stream(data[i:i + step] for i in range(0, len(data), step))
 
-    def _word(self, word: str) -> bytes:
-        return np.fromiter((t for p in pieces(word) for t in self.piece(p)), dtype="<i4").tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a whole text; special tokens written in it become their ids."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word as little-endian 32-bit integers; a special token has its own id."""
+        parts, ends, alone = [], [0], {}
+        for i, word in enumerate(words):
+            if word in self.special:
+                alone[i] = [self.special[word]]
+            elif len(word) > MEMO_CHARS:
+                alone[i] = (t for p in pieces(word) for t in self.piece(p.encode()))
+            else:
+                parts += [p.encode() for p in pieces(word)]
+            ends.append(len(parts))
+        ids, sizes = self.merge_all(parts)
+        at = (4 * np.cumsum([0, *sizes])[ends]).tolist()
+        raw = ids.astype("<i4").tobytes()
+        found = [raw[a:b] for a, b in zip(at, at[1:])]
+        for i, tokens in alone.items():
+            found[i] = np.fromiter(tokens, "<i4").tobytes()
+        return found
+
+    def split(self, text: str) -> list[str]:
+        """The text cut around the special tokens written in it, which take the odd places."""
         if self.special_pattern is None or not any(s in text for s in self.special):
-            return self._plain(text)
-        parts = self.special_pattern.split(text)
-        return np.concatenate([np.array([self.special[p]], dtype="<i4") if i % 2 else self._plain(p)
-                               for i, p in enumerate(parts)])
+            return [text]
+        return self.special_pattern.split(text)
+
+    def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Token ids of whole texts; special tokens written in them become their ids."""
+        found: list[list[bytes]] = []
+        words: list[str] = []
+        marks: list[tuple[int, int]] = []  # text and number of its words, in order
+
+        def look_up() -> None:
+            ids, start = self.words.look_up(words), 0
+            for i, n in marks:
+                found[i].append(b"".join(ids[start:start + n]))
+                start += n
+            words.clear()
+            marks.clear()
+
+        for i, text in enumerate(texts):
+            found.append([])
+            for k, part in enumerate(self.split(text)):
+                for block in [[part]] if k % 2 else word_blocks(part):
+                    words += block
+                    marks.append((i, len(block)))
+                    if len(words) >= BLOCK_WORDS:
+                        look_up()
+        look_up()
+        return [np.frombuffer(b"".join(ids), "<i4") for ids in found]
 
-    def _plain(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(b"".join(map(self.words.__getitem__, block)) for block in word_blocks(text)),
-                             dtype="<i4")
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids, replacing bytes that are no UTF-8."""
@@ -224,7 +332,7 @@ def encode(text: Column, tokenizer: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         bpe = load(tokenizer)
-        found = [bpe.encode(t.as_py() or "") for t in texts]
+        found = bpe.encode_all(t.as_py() or "" for t in texts)
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 

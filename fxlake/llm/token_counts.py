@@ -13,15 +13,18 @@ prefix scan.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fxlake.llm.bpe import WORD_END, WORDS, Memo, load, pieces
+from fxlake.llm.bpe import WORD_END, WORDS, WordTable, load
 
 CHUNK_CHARS = 1 << 16
+#: Chunks, of any texts, whose maps are made together.
+GROUP_CHARS = 1 << 19
 
 
 class ChunkMap(NamedTuple):
@@ -42,19 +45,28 @@ class CountingTransducer:
 
     def __init__(self, path: str):
         self.bpe = load(path)
-        self.emits = Memo(self._compile)
-
-    def _compile(self, word: str) -> int:
-        """Tokens emitted by the transition over a whole word."""
-        return sum(1 for piece in pieces(word) for _ in self.bpe.piece(piece))
-
-    def chunk(self, text: str) -> ChunkMap:
-        """The map of one chunk, whatever comes before and after it."""
-        cut = WORD_END.search(text)
-        if cut is None:
-            return ChunkMap(text)
-        words = WORDS.findall(text, cut.end())
-        return ChunkMap(text[:cut.end()], sum(map(self.emits.__getitem__, words[:-1])), words[-1])
+        self.transitions = WordTable(self._compile)
+
+    def _compile(self, words: list[str]) -> list[int]:
+        """Tokens emitted by the transition over each whole word."""
+        return [len(ids) // 4 for ids in self.bpe.encode_words(words)]
+
+    def emits(self, word: str) -> int:
+        return self.transitions.look_up([word])[0]
+
+    def chunks(self, texts: list[str]) -> list[ChunkMap]:
+        """The map of each chunk, whatever comes before and after it."""
+        cuts = [WORD_END.search(text) for text in texts]
+        words = [WORDS.findall(text, cut.end()) if cut else [] for text, cut in zip(texts, cuts)]
+        counts, start, maps = self.transitions.look_up([w for found in words for w in found[:-1]]), 0, []
+        for text, cut, found in zip(texts, cuts, words):
+            if cut is None:
+                maps.append(ChunkMap(text))
+                continue
+            end = start + len(found) - 1
+            maps.append(ChunkMap(text[:cut.end()], sum(counts[start:end]), found[-1]))
+            start = end
+        return maps
 
     def compose(self, a: ChunkMap, b: ChunkMap) -> ChunkMap:
         """The map of two neighbouring chunks read as one."""
@@ -64,7 +76,7 @@ class CountingTransducer:
         middle = self._joined(a.last, b)
         if middle.last is None:
             return ChunkMap(a.first, a.tokens, middle.first)
-        return ChunkMap(a.first, a.tokens + self.emits[middle.first] + middle.tokens, middle.last)
+        return ChunkMap(a.first, a.tokens + self.emits(middle.first) + middle.tokens, middle.last)
 
     def _joined(self, open_word: str, b: ChunkMap) -> ChunkMap:
         cut = WORD_END.search(open_word + b.first)
@@ -73,20 +85,45 @@ class CountingTransducer:
         first, rest = (open_word + b.first)[:cut.end()], (open_word + b.first)[cut.end():]
         if b.last is None:
             return ChunkMap(first, 0, rest)
-        return ChunkMap(first, self.emits[rest] + b.tokens, b.last)
-
-    def total(self, text: str) -> int:
-        """Tokens of a text in which no special token is written."""
-        maps = [self.chunk(text[i:i + CHUNK_CHARS]) for i in range(0, len(text), CHUNK_CHARS)]
-        while len(maps) > 1:  # one level of the scan's tree
-            maps = [functools.reduce(self.compose, maps[i:i + 2]) for i in range(0, len(maps), 2)]
-        return sum(self.emits[m.first] + m.tokens + (self.emits[m.last] if m.last else 0) for m in maps)
+        return ChunkMap(first, self.emits(rest) + b.tokens, b.last)
+
+    def count_all(self, texts: Iterable[str]) -> list[int]:
+        """Tokens of whole texts; a special token written in one counts as one."""
+        totals: list[int] = []
+        chunks: list[str] = []
+        marks: list[tuple[int, int]] = []  # text and number of chunks of each part without special tokens
+
+        def add_up() -> None:
+            maps, start, whole = self.chunks(chunks), 0, []
+            for _, n in marks:
+                level = maps[start:start + n]
+                while len(level) > 1:  # one level of the scan's tree
+                    level = [functools.reduce(self.compose, level[i:i + 2]) for i in range(0, len(level), 2)]
+                whole += level
+                start += n
+            ends = self.transitions.look_up([w for m in whole for w in (m.first, m.last or "")])
+            for (i, _), m, first, last in zip(marks, whole, ends[::2], ends[1::2]):
+                totals[i] += first + m.tokens + last
+            chunks.clear()
+            marks.clear()
+
+        held = 0
+        for i, text in enumerate(texts):
+            parts = self.bpe.split(text)
+            totals.append(len(parts) // 2)
+            for part in filter(None, parts[::2]):
+                cut = [part[k:k + CHUNK_CHARS] for k in range(0, len(part), CHUNK_CHARS)]
+                chunks += cut
+                marks.append((i, len(cut)))
+                held += len(part)
+                if held >= GROUP_CHARS:
+                    add_up()
+                    held = 0
+        add_up()
+        return totals
 
     def count(self, text: str) -> int:
-        """Tokens of a whole text; a special token written in it counts as one."""
-        if not any(s in text for s in self.bpe.special):
-            return self.total(text)
-        return sum(1 if i % 2 else self.total(part) for i, part in enumerate(self.bpe.special_pattern.split(text)))
+        return self.count_all([text])[0]
 
 
 @functools.lru_cache(maxsize=4)
@@ -103,7 +140,6 @@ def count_tokens(text: Column, tokenizer: str) -> Column:
     """
     @F.arrow_udf("bigint")
     def counts(texts: pa.Array) -> pa.Array:
-        count = transducer(tokenizer).count
-        return pa.array([count(t.as_py() or "") for t in texts], pa.int64())
+        return pa.array(transducer(tokenizer).count_all(t.as_py() or "" for t in texts), pa.int64())
 
     return counts(text)

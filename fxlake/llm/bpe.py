@@ -27,8 +27,8 @@ SPACES = "\t-\r \x85\xa0  -     　"
 # a run of white space with the word after it: tokens never cross from a word into white space
 WORDS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 WORD_END = re.compile(f"[^{SPACES}](?=[{SPACES}])")
-# the split of byte-level BPE vocabularies, over the letters that ``shape`` leaves
-PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[a-z]+| ?0+| ?[^\sa-z0]+|\s+(?!\S)|\s+")
+# the split of byte-level BPE vocabularies, over the letters of ``SHAPES``; \x01 stands between texts
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[a-z]+| ?0+| ?[^\sa-z0\x01]+|\s+(?![^\s\x01])|\s+|\x01")
 BLOCK_CHARS = 1 << 16
 BLOCK_WORDS = 1 << 16
 MEMO_WORDS = 1 << 18
@@ -189,20 +189,21 @@ class ByteBpe:
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], self.no_rank)
 
-    def merge_all(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def merge_all(self, text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of many short pieces, end to end, and the number of tokens of each.
 
+        ``text`` has the bytes of all pieces, ``lengths`` the bytes of each.
         Gives what ``merge`` gives: every pass does the next merge of each piece
         that still has one.
         """
-        if not parts:
+        if not len(text):
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
+        lengths = lengths + 1
         ends = np.cumsum(lengths)
-        data = np.full(int(lengths.sum()), 256, np.int64)
+        data = np.full(int(ends[-1]), 256, np.int64)
         inside = np.ones(len(data), bool)
         inside[ends - 1] = False
-        data[inside] = np.frombuffer(b"".join(parts), np.uint8)
+        data[inside] = text
         out, is_token = np.zeros(len(data), np.int32), np.zeros(len(data), bool)
         ids, place, starts = self.first_ids[data], np.arange(len(data)), ends - lengths
         ranks = self.first_ranks[data * 257 + np.roll(data, -1)]
@@ -247,21 +248,19 @@ class ByteBpe:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Token ids of each word as little-endian 32-bit integers; a special token has its own id."""
-        parts, ends, alone = [], [0], {}
-        for i, word in enumerate(words):
-            if word in self.special:
-                alone[i] = [self.special[word]]
-            elif len(word) > MEMO_CHARS:
-                alone[i] = (t for p in pieces(word) for t in self.piece(p.encode()))
-            else:
-                parts += [p.encode() for p in pieces(word)]
-            ends.append(len(parts))
-        ids, sizes = self.merge_all(parts)
-        at = (4 * np.cumsum([0, *sizes])[ends]).tolist()
-        raw = ids.astype("<i4").tobytes()
-        found = [raw[a:b] for a, b in zip(at, at[1:])]
-        for i, tokens in alone.items():
-            found[i] = np.fromiter(tokens, "<i4").tobytes()
+        alone = {i: word for i, word in enumerate(words) if len(word) > MEMO_CHARS or word in self.special}
+        short = [word for i, word in enumerate(words) if i not in alone] if alone else words
+        # all short words in one text, each closed by a mark that is a piece and a token of its own
+        starts = np.cumsum([0, *map(len, PIECES.findall("".join([word.translate(SHAPES) + "\x01" for word in short])))])
+        marks = np.searchsorted(starts, np.cumsum([len(word) + 1 for word in short], dtype=np.int64) - 1)
+        data = np.frombuffer("".join([word + "\x01" for word in short]).encode(), np.uint8)
+        chars = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        ids, sizes = self.merge_all(data, np.diff(chars[starts]))
+        raw, ends = ids.astype("<i4").tobytes(), (4 * np.cumsum(sizes)[marks]).tolist()
+        found = [raw[a:b - 4] for a, b in zip([0, *ends], ends)]
+        for i, word in alone.items():  # in ascending order
+            tokens = [self.special[word]] if word in self.special else (t for p in pieces(word) for t in self.piece(p.encode()))
+            found.insert(i, np.fromiter(tokens, "<i4").tobytes())
         return found
 
     def split(self, text: str) -> list[str]:

@@ -31,6 +31,9 @@ from fxlake.llm.bpe import SPACES, Memo
 SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 64
 NOT_SPACE = re.compile(f"[^{SPACES}]+")
+# the parts that many vocabularies split lower-case words into, for ASCII
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+PARTS_SAMPLE = "It's WE'LL rock'n'roll!'s x19,007-b_c 'd''T (o'clock)..."
 MANIFEST = "part int, tokens_path string, docs_path string, n_tokens bigint"
 DOCS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -39,7 +42,9 @@ class WordEncoder:
     """Encodes texts with a ``tokenizer.json`` whose tokens never hold white space.
 
     The library encodes each word once; the ids of a text are those of its
-    words.  This holds for vocabularies that drop white space.
+    words.  This holds for vocabularies that drop white space.  Where a vocabulary
+    also ignores case and splits words as PARTS does, which a sample tells,
+    ASCII words are put together from their parts.
     """
 
     def __init__(self, path: str):
@@ -47,11 +52,25 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.type = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.words = Memo(self._word)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
+        self.words, self.parts = Memo(self._word), Memo(self._part)
+        self.has_parts = all(self._joined(w) == self._whole(w) for w in PARTS_SAMPLE.split())
 
-    def _word(self, word: str) -> bytes:
+    def _whole(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.type).tobytes()
 
+    def _part(self, part: str) -> bytes:
+        """The ids of a part by the merge model alone, without normalising or splitting it again."""
+        return np.array([t.id for t in self.model.tokenize(part)], self.type).tobytes()
+
+    def _joined(self, word: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, PARTS.findall(word.lower())))
+
+    def _word(self, word: str) -> bytes:
+        plain = self.has_parts and word.isascii() and word.isprintable() and not any(s in word for s in self.special)
+        return self._joined(word) if plain else self._whole(word)
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, NOT_SPACE.findall(text)))
 

@@ -125,6 +125,23 @@ def test_lines_that_repeat_stay_once(spark):
     assert bits < 16
 
 
+def test_near_lines_go(spark):
+    rng, rows = random.Random(4), []
+    for n in range(100):  # one word in twenty, or three in fifty, is another
+        size, changed = ((20, 1), (50, 3))[n % 2]
+        line = words(1000 + n, size).split()
+        near = list(line)
+        for k in rng.sample(range(size), changed):
+            near[k] = words(5000 + 60 * n + k, 1)
+        rows += [(n, " ".join(line)), (1000 + n, " ".join(near))]
+    characters = [chr(0x4E00 + rng.randrange(3000)) for _ in range(40)]
+    rows += [(3000, " ".join(words(9, 12).split() + characters)), (3001, " ".join(words(9, 12).split() + characters[:-1]))]
+    left = [r["doc_id"] for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).where("text <> ''").collect()]
+    assert {n for n in range(100)} <= set(left)
+    assert sum(1000 <= n < 1100 for n in left) <= 5
+    assert 3000 in left and 3001 not in left
+
+
 def test_simhash_equals_counting_bits(spark):
     for n in (1, 5, 255, 256, 300):
         hashes = np.random.default_rng(n).integers(-2**63, 2**63 - 1, n)

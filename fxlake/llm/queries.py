@@ -97,7 +97,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, each long line kept only in the first document that has it or one like it."""
+    """All documents, each line but very short ones kept only in the first
+    document that has it or one like it."""
     return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -125,6 +125,14 @@ def test_lines_that_repeat_stay_once(spark):
     assert bits < 16
 
 
+def test_short_and_unspaced_copies_go(spark):
+    copies = ["All rights reserved.", "版权所有未经许可不得转载本网站的任何内容", "one\ttwo\tthree\tfour\tfive", "10 20 30 40 50 60 70 80 90"]
+    others = ["10 20 30 40 50 60 70 80 91", "Total: 48,210.55", "Total: 93,170.20", "Contents"]
+    rows = [(1, "\n".join(copies + others)), (2, "\n".join(["Contents", *copies, "10 20 30 40 50 60 70 80 92"]))]
+    got = dict(line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect())
+    assert got == {1: rows[0][1], 2: "Contents\n10 20 30 40 50 60 70 80 92"}
+
+
 def test_near_lines_go(spark):
     rng, rows = random.Random(4), []
     for n in range(100):  # one word in twenty, or three in fifty, is another

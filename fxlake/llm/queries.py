@@ -63,7 +63,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents drawn so that length classes, languages and sources meet their
     target weights; scarce sources are read up to twice."""
     docs = read_table(spark, data_dir, "documents")
-    return source_mixing.mix(docs, mix_path(docs), MIX_WEIGHTS, epochs=2)
+    return source_mixing.mix(docs, mix_path(docs), MIX_WEIGHTS, epochs=2, tokenizer=tokenizer_file(BYTE_TOKENIZER))
 
 
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:

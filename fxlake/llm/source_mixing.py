@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.llm.tables import free_name, stored, text_key
+from fxlake.llm.token_counts import count_tokens
 
 BUCKETS = 1 << 12
 
@@ -70,22 +71,26 @@ def leaf_budgets(sizes: Mapping[tuple, float], weights: Mapping[tuple, float], t
 
 
 def mix(docs: DataFrame, path: list[Column], weights: Mapping[tuple, float], share: float = 1.0, epochs: float = 1,
-        text: str = "text", seed: int = 0) -> DataFrame:
+        text: str = "text", seed: int = 0, tokenizer: str | None = None) -> DataFrame:
     """The documents of ``docs`` that bring its sources to their target weights.
 
     ``path`` gives each row's place in the tree, top first; a null part counts
-    as the text ``none``.  The budget is ``share`` of the estimated tokens of all
-    rows.  A document is taken while those before it have not met its leaf's
-    budget, so the last one may go beyond it.  A leaf whose budget exceeds its
-    tokens gives documents again, up to ``epochs`` times.  Empty texts cost
-    nothing and stay once wherever their leaf has any budget.
+    as the text ``none``.  Tokens are those of the vocabulary file ``tokenizer``;
+    without one they are estimated from bytes, which languages need in different
+    numbers for a token.  The budget is ``share`` of the tokens of all rows.  A
+    document is taken while those before it have not met its leaf's budget, so
+    the last one may go beyond it.  A leaf whose budget exceeds its tokens gives
+    documents again, up to ``epochs`` times.  Empty texts cost nothing and stay
+    once wherever their leaf has any budget.
     Columns stay as they are; repeated rows count each time.  The number of
     leaves must fit in the driver's memory, the documents need not.
     """
     leaf, size, at, epoch = (free_name(docs, n) for n in ("mix_leaf", "mix_size", "mix_at", "mix_epoch"))
     parts = [F.coalesce(p.cast("string"), F.lit("none")) for p in path]
     order = F.xxhash64(F.lit(seed), text_key(F.col(text)), *[F.col(c) for c in docs.columns if c != text])
-    sized = docs.withColumns({leaf: F.array(*parts), size: estimated_tokens(F.col(text)), at: order})
+    placed = docs.withColumns({leaf: F.array(*parts), at: order})
+    tokens = count_tokens(F.col(text), tokenizer) if tokenizer else estimated_tokens(F.col(text))
+    sized = stored(placed.select(leaf, at, tokens.alias(size)), "mix-tokens")
     bucket = F.shiftrightunsigned(F.col(at), 64 - int(math.log2(BUCKETS)))
     counts = stored(sized.groupBy(leaf, bucket.alias("bucket")).agg(F.sum(size).alias("size")), "mix-sizes")
     sizes = {tuple(r[leaf]): float(r["size"]) for r in counts.groupBy(leaf).agg(F.sum("size").alias("size")).collect()}
@@ -105,6 +110,6 @@ def mix(docs: DataFrame, path: list[Column], weights: Mapping[tuple, float], sha
     limits = plan.join(cuts, leaf, "left").select(leaf, "whole", "used", "cut")
     unsigned = lambda c: c.bitwiseXOR(F.lit(-(1 << 63)).cast("bigint"))
     times = F.col("whole") + F.when(unsigned(F.col(at)) <= unsigned(F.col("cut")), 1).otherwise(0)
-    times = F.when(F.col(size) == 0, F.col("used").cast("bigint")).otherwise(times)
-    return sized.join(F.broadcast(limits), leaf).withColumn(epoch, times.cast("int")).where(F.col(epoch) > 0).withColumn(
+    times = F.when(F.coalesce(F.length(text), F.lit(0)) == 0, F.col("used").cast("bigint")).otherwise(times)
+    return placed.join(F.broadcast(limits), leaf).withColumn(epoch, times.cast("int")).where(F.col(epoch) > 0).withColumn(
         epoch, F.explode(F.sequence(F.lit(1), F.col(epoch)))).select(*docs.columns)

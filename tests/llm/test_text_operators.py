@@ -228,6 +228,17 @@ def test_mixture_meets_its_budgets(spark):
     assert source_mixing.mix(docs.limit(0), [docs["lang"]], {}).count() == 0
 
 
+def test_mixture_counts_real_tokens(spark, vocabulary):
+    path = vocabulary(queries.BYTE_TOKENIZER)
+    texts = {"en": "the house and the people of the city " * 3, "xx": "ñqzü çxw " * 12}
+    docs = spark.createDataFrame([(i, texts[lang], lang, "", 1, "") for lang in texts for i in range(300)], DOCS)
+    mixed = source_mixing.mix(docs, [docs["lang"]], {}, share=0.2, tokenizer=path)
+    counts = {r["lang"]: r["n"] for r in mixed.groupBy("lang").agg(F.count("doc_id").alias("n")).collect()}
+    tokens = {lang: len(Tokenizer.from_file(path).encode(text).ids) for lang, text in texts.items()}
+    budget = 0.2 * 300 * sum(tokens.values()) / 2
+    assert counts == {lang: -int(-budget // n) for lang, n in tokens.items()}
+
+
 def test_token_files_read_back(spark, vocabulary, tmp_path):
     path = vocabulary("word_bpe_49k.json")
     library, texts = Tokenizer.from_file(path), odd_texts()

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm import (bpe, line_dedup, ngram_join, quality_classifier, quality_rules, source_mixing, token_counts, token_files,
-                        vector_search)
+from fxlake.llm import (bpe, hard_negatives, line_dedup, multi_index, ngram_join, quality_classifier, quality_rules, ranked_search,
+                        source_mixing, token_counts, token_files, vector_search)
 from fxlake.llm.tables import read_table
 from fxlake.session import shared_dir
 
@@ -105,3 +105,29 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return ngram_join.near_duplicates(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def hard_negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector for each of its five best positives,
+    scored in whole numbers of a 256th.
+
+    Every seventh vector takes part with the next of the ten labels, as rows that were labelled wrongly.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("bigint")
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("bigint"))
+    rows = read_table(spark, data_dir, "embeddings").where(vector_search.usable(F.col("embedding"))).select(
+        F.col("vec_id").alias("id"), label.alias("label"), whole.alias("vector"))
+    return hard_negatives.mine(rows, rows.where("id % 50 = 0"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector, by Euclidean distance."""
+    usable = vector_search.usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
+    rows = read_table(spark, data_dir, "embeddings").where(usable).select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    found = multi_index.nearest(rows, rows.where("id % 100 = 0"), 10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for the terms of every benchmark item."""
+    return ranked_search.search(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))

@@ -27,8 +27,10 @@ TASK_ANCHORS = 1 << 12
 #: Centres of a node, and rows that a leaf holds.
 FAN = 32
 LEAF_ROWS = 256
-#: Leaves read at once at first; later steps read twice as many each.
-FIRST_LEAVES = 4
+#: Anchors compared at once.
+BATCH_ANCHORS = 1 << 8
+#: Beyond every inner product.
+ANY_SCORE = 1 << 62
 FOUND = "anchor bigint, key bigint, id bigint, score bigint"
 
 
@@ -39,20 +41,19 @@ def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 class CoverTree:
-    """A cover tree over one block of vectors; nodes are listed level by level."""
+    """A cover tree over one block of vectors; nodes are listed level by level, and leaves hold neighbouring rows."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
         squares = (vectors ** 2).sum(1)
         self.longest = squares.max(initial=0.0)
         lifted = np.column_stack([vectors, np.sqrt(np.maximum(0, self.longest - squares))])
-        centre, radius, parent, leaf, self.levels = [0], [np.linalg.norm(lifted - lifted[0], axis=1).max()], [0], [None], [(0, 1)]
+        centre, radius, parent, leaves, self.levels = [0], [np.linalg.norm(lifted - lifted[0], axis=1).max()], [0], {}, [(0, 1)]
         waiting = [(0, np.arange(len(vectors)))]
         while waiting:
             split = []
             for node, members in waiting:
                 if len(members) <= LEAF_ROWS or radius[node] == 0:
-                    leaf[node] = members
+                    leaves[node] = members
                     continue
                 points = lifted[members]
                 near, owner, centres = np.linalg.norm(points - lifted[centre[node]], axis=1), np.zeros(len(members), int), [centre[node]]
@@ -69,55 +70,72 @@ class CoverTree:
                         centre.append(at)
                         radius.append(near[mine].max())
                         parent.append(node)
-                        leaf.append(None)
             if split:
                 self.levels.append((split[0][0], len(centre)))
             waiting = split
-        self.centre, self.radius, self.parent, self.leaf = np.array(centre), np.array(radius), np.array(parent), leaf
-
-    def leaves(self, anchor: np.ndarray, low: float, high: float) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Leaves that may hold inner products from ``low`` to ``high``, with their least and
-        greatest possible ones, greatest first."""
-        total = anchor @ anchor + self.longest
-        alive, least, most = np.zeros(len(self.centre), bool), np.zeros(len(self.centre)), np.zeros(len(self.centre))
+        self.centres, self.radius, self.parent = vectors[centre], np.array(radius), np.array(parent)
+        self.leaves, self.rows = np.array(list(leaves)), np.concatenate(list(leaves.values()))
+        self.ends = np.cumsum([0] + [len(members) for members in leaves.values()])
+        self.vectors = vectors[self.rows]
+
+    def bounds(self, anchors: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and greatest inner product that each leaf may hold with each anchor.
+
+        The greatest is minus infinity where a node above the leaf lies outside
+        the anchor's range from ``low`` to ``high``.
+        """
+        total = ((anchors ** 2).sum(1) + self.longest)[:, None]
+        slack = 1e-6 + 1e-9 * total  # covers rounding
+        least, most = np.zeros((len(anchors), len(self.radius))), np.full((len(anchors), len(self.radius)), -np.inf)
+        alive = np.ones(most.shape, bool)
         for start, end in self.levels:
-            nodes = np.arange(start, end) if start == 0 else start + np.flatnonzero(alive[self.parent[start:end]])
-            away = np.sqrt(np.maximum(0, total - 2 * (self.vectors[self.centre[nodes]] @ anchor)))
-            slack = 1e-6 + 1e-9 * total  # covers rounding
-            least[nodes] = (total - (away + self.radius[nodes]) ** 2) / 2 - slack
-            most[nodes] = (total - np.maximum(0, away - self.radius[nodes]) ** 2) / 2 + slack
-            alive[nodes] = (most[nodes] >= low) & (least[nodes] <= high)
-        last = np.array([n for n in np.flatnonzero(alive) if self.leaf[n] is not None], int)
-        last = last[np.argsort(-most[last], kind="stable")]
-        return [self.leaf[n] for n in last], least[last], most[last]
-
-
-def best_in_windows(tree: CoverTree, ids: np.ndarray, allowed: np.ndarray, anchor: np.ndarray, lows: np.ndarray, highs: np.ndarray,
-                    k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Ids and scores of the ``k`` best allowed rows of each window; ties go to the smaller id."""
-    leaves, least, most = tree.leaves(anchor, lows.min(), highs.max())
-    best = [(np.zeros(0, np.int64), np.zeros(0)) for _ in lows]
-    worst, at, step = lows.astype(float), 0, FIRST_LEAVES
-    while at < len(leaves):
-        part = range(at, min(at + step, len(leaves)))
-        wanted = [n for n in part if ((most[n] >= worst) & (least[n] <= highs)).any()]
-        at, step = part.stop, 2 * step
-        if not wanted:
-            if (most[part.start] < worst).all():
-                break
-            continue
-        rows = np.concatenate([leaves[n] for n in wanted])
-        rows = rows[allowed[rows]]
-        scores = tree.vectors[rows] @ anchor
-        for w, (high, (old_ids, old_scores)) in enumerate(zip(highs, best)):
-            inside = (scores >= worst[w]) & (scores <= high)
-            if inside.any():
-                new_ids, new_scores = np.concatenate([old_ids, ids[rows[inside]]]), np.concatenate([old_scores, scores[inside]])
-                order = np.lexsort((new_ids, -new_scores))[:k]
-                best[w] = new_ids[order], new_scores[order]
-                if len(order) == k:
-                    worst[w] = best[w][1][-1]
-    return best
+            above = alive[:, self.parent[start:end]]
+            some = np.flatnonzero(above.any(0))
+            nodes = start + some
+            away = np.sqrt(np.maximum(0, total - 2 * (anchors @ self.centres[nodes].T)))
+            least[:, nodes] = (total - (away + self.radius[nodes]) ** 2) / 2 - slack
+            reach = (total - np.maximum(0, away - self.radius[nodes]) ** 2) / 2 + slack
+            alive[:, start:end] = False
+            alive[:, nodes] = above[:, some] & (reach >= low[:, None]) & (least[:, nodes] <= high[:, None])
+            most[:, nodes] = np.where(alive[:, nodes], reach, -np.inf)
+        return least[:, self.leaves], most[:, self.leaves]
+
+    def best(self, ids: np.ndarray, labels: np.ndarray, same_label: bool, anchors: np.ndarray, own: np.ndarray, own_labels: np.ndarray,
+             lows: np.ndarray, highs: np.ndarray, k: int) -> np.ndarray:
+        """The ``k`` best rows of each window (a column of ``lows`` and ``highs``) of each anchor, as
+        records of anchor, window, id and score; ties go to the smaller id.
+
+        Each anchor reads its leaves best first, in steps of doubling length;
+        anchors that read the same leaf are compared with it together.
+        """
+        ids, labels, width = ids[self.rows], labels[self.rows], lows.shape[1]
+        least, most = self.bounds(anchors, lows.min(1), highs.max(1))
+        order, worst = np.argsort(-most, axis=1, kind="stable"), lows.astype(float)
+        best, at, step = np.zeros((4, 0), np.int64), 0, 1
+        while at < order.shape[1]:
+            turn = np.zeros(most.shape, bool)
+            np.put_along_axis(turn, order[:, at:at + step], True, 1)
+            turn &= ((most[:, :, None] >= worst[:, None]) & (least[:, :, None] <= highs[:, None])).any(2)
+            found = [best]
+            for leaf in np.flatnonzero(turn.any(0)):
+                who, start, end = np.flatnonzero(turn[:, leaf]), self.ends[leaf], self.ends[leaf + 1]
+                scores = anchors[who] @ self.vectors[start:end].T
+                a, r = np.nonzero((scores >= worst.min(1)[who, None]) & (scores <= highs.max(1)[who, None]))
+                score, a, r = scores[a, r], who[a], r + start
+                fits = ((labels[r] == own_labels[a]) == same_label) & (ids[r] != own[a])
+                score, a, r = score[fits], a[fits], r[fits]
+                for w in range(width):
+                    inside = (score >= worst[a, w]) & (score <= highs[a, w])
+                    found.append(np.array([a[inside], np.full(inside.sum(), w), ids[r[inside]], score[inside]]).astype(np.int64))
+            best = np.concatenate(found, axis=1)
+            best = best[:, np.lexsort((best[2], -best[3], best[1], best[0]))]
+            window = best[0] * width + best[1]
+            rank = np.arange(len(window)) - np.searchsorted(window, window)
+            last = best[:, rank == k - 1]
+            worst[last[0], last[1]] = last[3]
+            best = best[:, rank < k]
+            at, step = at + step, 2 * step
+        return best
 
 
 def search(rows: DataFrame, asked: DataFrame, same_label: bool, k: int) -> DataFrame:
@@ -134,19 +152,22 @@ def search(rows: DataFrame, asked: DataFrame, same_label: bool, k: int) -> DataF
     met = asked.select(F.col("id").alias("own"), F.col("label").alias("own_label"), F.col("vector").alias("own_vector"), "anchor", "windows", size,
                        deal(shares).alias("share"), every(blocks).alias("block"))
 
-    def compare(anchors: pa.Table, rows: pa.Table) -> pa.Table:
-        out: list[tuple] = []
-        if len(anchors) and len(rows):
+    def compare(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        found = [np.zeros((4, 0), np.int64)]
+        if len(asked) and len(rows):
             tree = CoverTree(matrix(rows["vector"]))
             ids, labels = rows["id"].to_numpy(), rows["label"].to_numpy()
-            for own, label, anchor, vector, windows in zip(*(anchors[c].to_pylist() for c in ("own", "own_label", "anchor")), matrix(anchors["own_vector"]),
-                                                           anchors["windows"].to_pylist()):
-                allowed = ((labels == label) == same_label) & (ids != own)
-                lows, highs = (np.array([w[side] for w in windows], np.int64) for side in ("low", "high"))
-                for window, (found, scores) in zip(windows, best_in_windows(tree, ids, allowed, vector, lows, highs, k)):
-                    out += [(anchor, window["key"], i, int(s)) for i, s in zip(found.tolist(), scores.tolist())]
-        columns = list(zip(*out)) or [[]] * 4
-        return pa.table({name: pa.array(values, pa.int64()) for name, values in zip(("anchor", "key", "id", "score"), columns)})
+            for start in range(0, len(asked), BATCH_ANCHORS):
+                part = asked.slice(start, BATCH_ANCHORS)
+                windows = part["windows"].to_pylist()
+                width = max(map(len, windows))
+                # windows that an anchor lacks hold no score
+                low, high, key = (np.array([[w[side] for w in ws] + [none] * (width - len(ws)) for ws in windows], np.int64)
+                                  for side, none in (("low", ANY_SCORE), ("high", -ANY_SCORE), ("key", 0)))
+                anchor, window, row, score = tree.best(ids, labels, same_label, matrix(part["own_vector"]), part["own"].to_numpy(),
+                                                       part["own_label"].to_numpy(), low, high, k)
+                found.append(np.array([part["anchor"].to_numpy()[anchor], key[anchor, window], row, score]))
+        return pa.table(dict(zip(("anchor", "key", "id", "score"), np.concatenate(found, axis=1))))
 
     keys = ("block", "share", "dims")
     found = met.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(compare, FOUND)
@@ -169,8 +190,7 @@ def mine(rows: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int
     complete = "id is not null and label is not null and vector is not null"
     rows = rows.where(complete).select("id", "label", "vector")
     anchors = anchors.where(complete).select("id", "label", "vector").distinct().withColumn("anchor", F.xxhash64("id", "label", "vector"))
-    span = (1 << 62)
-    all_scores = F.expr(f"array(named_struct('key', 0L, 'low', {-span}L, 'high', {span}L))")
+    all_scores = F.expr(f"array(named_struct('key', 0L, 'low', {-ANY_SCORE}L, 'high', {ANY_SCORE}L))")
     near = search(rows, anchors.withColumn("windows", all_scores), True, positives)
     near = stored(near.select("anchor", F.col("id").alias("positive_id"), F.col("score").alias("positive_score"), F.col("rank").cast("bigint").alias("key")), "positives")
     window = F.struct("key", F.expr(f"({low} * positive_score + 99) div 100").alias("low"), F.expr(f"{high} * positive_score div 100").alias("high"))

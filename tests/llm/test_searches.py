@@ -50,13 +50,15 @@ def test_cover_tree_drops_leaves_outside_the_window():
     rng = np.random.default_rng(7)
     centres = rng.normal(0, 50, (40, 5))
     tree = hard_negatives.CoverTree(np.round(centres[rng.integers(0, 40, 8000)] + rng.normal(0, 1, (8000, 5))))
-    anchor = tree.vectors[0]
-    scores = tree.vectors @ anchor
-    high = scores.max() * 0.9
-    leaves, _, _ = tree.leaves(anchor, high * 0.95, high)
-    inside = set(np.flatnonzero((scores >= high * 0.95) & (scores <= high)).tolist())
-    kept = {i for leaf in leaves for i in leaf.tolist()}
-    assert inside <= kept and len(kept) < 4000
+    anchor = tree.vectors[:1]
+    scores = tree.vectors @ anchor[0]
+    low, high = 0.85 * scores.max(), 0.9 * scores.max()
+    least, most = tree.bounds(anchor, np.array([low]), np.array([high]))
+    kept = np.repeat(most[0] > -np.inf, np.diff(tree.ends))
+    assert kept[(scores >= low) & (scores <= high)].all() and kept.sum() < 4000
+    for leaf in np.flatnonzero(most[0] > -np.inf):
+        held = scores[tree.ends[leaf]:tree.ends[leaf + 1]]
+        assert least[0, leaf] <= held.min() and held.max() <= most[0, leaf]
 
 
 def recall(spark, points: np.ndarray) -> float:

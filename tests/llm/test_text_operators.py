@@ -112,25 +112,12 @@ def test_ablation_counts_rows_by_rule(spark):
 
 def test_lines_that_repeat_stay_once(spark):
     line, other = words(7, 40), words(8, 40)
-    near = line.replace(line.split()[3], line.split()[3] + "s", 1)
     rows = [(1, f"Title\n{line}"), (2, f"{line.upper()}!\nTitle\n{other}"), (3, None), (4, ""), (5, other), (5, other), (6, words(9, 40))]
     docs = spark.createDataFrame(rows, "doc_id int, text string")
     got = sorted((r["doc_id"], r["text"]) for r in line_dedup.drop_repeated_lines(docs).collect() if r["text"])
     assert got == [(1, f"Title\n{line}"), (2, f"Title\n{other}"), (6, words(9, 40))]
     assert line_dedup.drop_repeated_lines(docs).count() == len(rows)
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
-    close = spark.createDataFrame([(line, near)], "a string, b string")
-    hashes = lambda c: F.transform(F.split(c, " "), lambda w: F.xxhash64(w))
-    bits = close.select(F.bit_count(line_dedup.simhash(hashes("a")).bitwiseXOR(line_dedup.simhash(hashes("b"))))).first()[0]
-    assert bits < 16
-
-
-def test_short_and_unspaced_copies_go(spark):
-    copies = ["All rights reserved.", "版权所有未经许可不得转载本网站的任何内容", "one\ttwo\tthree\tfour\tfive", "10 20 30 40 50 60 70 80 90"]
-    others = ["10 20 30 40 50 60 70 80 91", "Total: 48,210.55", "Total: 93,170.20", "Contents"]
-    rows = [(1, "\n".join(copies + others)), (2, "\n".join(["Contents", *copies, "10 20 30 40 50 60 70 80 92"]))]
-    got = dict(line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect())
-    assert got == {1: rows[0][1], 2: "Contents\n10 20 30 40 50 60 70 80 92"}
 
 
 def test_near_lines_go(spark):

@@ -62,13 +62,14 @@ def market_payload(symbol: Column, signed_units: Column, tp_distance: Column, sl
 
 
 def terminal_payload(alias: Column, side: Column, centilots: Column, price: Column, sl: Column, tp: Column,
-                     ticket: Column | None = None, comment: Column | None = None) -> Column:
+                     ticket: Column | None = None, comment: Column | None = None, **members: Column) -> Column:
     """Flat terminal order request as JSON: lots, order type (0 buy, 1
-    sell), price and SL/TP *prices*; absent levels and ticket are left out."""
+    sell), price and SL/TP *prices*; absent levels and ticket are left out.
+    ``members`` are further fields of the request."""
     fields = [F.lit(1).alias("action"), alias.alias("symbol"), (centilots / 100.0).alias("volume"),
               F.when(side > 0, 0).otherwise(1).alias("type"), price.alias("price"), sl.alias("sl"), tp.alias("tp")]
     if ticket is not None:
         fields.append(ticket.alias("position"))
     if comment is not None:
         fields.append(comment.alias("comment"))
-    return F.to_json(F.struct(*fields))
+    return F.to_json(F.struct(*fields, *[value.alias(name) for name, value in members.items()]))

@@ -8,6 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxlake.operators import minute_history
+from fxlake.plans.bars import bars
 from fxlake.plans.market import symbols_dim
 from fxlake.session import shared_dir
 from fxlake.sources import bar_files, candles, order_log
@@ -101,3 +103,21 @@ def order_outcome_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_log.fill_rate(order_outcome_log(spark, data_dir))
+
+
+def minute_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The complete minute bars of every price source: candle pages, terminal, exported files and quotes."""
+    candle = backfill_candle_history(spark, data_dir).where("granularity = 'M1' and component = 'mid' and complete")
+    terminal = ingest_terminal_bars(spark, data_dir).where("timeframe = 'M1' and complete").withColumnRenamed("tick_volume", "volume")
+    quotes = bars(spark, data_dir, ("M1",), ("mid",), complete_only=True)
+    return {"candles": candle, "terminal": terminal, "export": ingest_bar_exports(spark, data_dir), "quotes": quotes}
+
+
+def minute_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One minute-bar history: each minute's best source, and how far the sources disagree.
+
+    It is stored as a table by date, into which later bars can be merged, and read from there.
+    """
+    path = shared_dir(spark, "minute-history")
+    minute_history.write_minutes(minute_history.combine(minute_sources(spark, data_dir)), path)
+    return minute_history.history(spark.read.parquet(path), symbols_dim(spark, data_dir))

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxlake.session import shared_dir
 from fxlake.sources.schemas import RAW
 
 
@@ -26,3 +27,11 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     session."""
     use_utc(spark)
     return spark.read.schema(RAW[name]).parquet(table_path(data_dir, name))
+
+
+def landed(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, computed once and read back from a new folder of
+    the shared checkpoint folder."""
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -28,8 +28,8 @@ OUTCOMES = ("repeat", "unknown_symbol", "bad_time", "bad_price", "crossed", "cle
 
 
 PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-#: Larger numbers are no prices, and their points would not fit a ``bigint``.
-MOST_PRICE = 1e9
+#: Points beyond this would not fit a ``bigint``.
+MOST_POINTS = 9e18
 
 
 def _price(text: Column) -> Column:
@@ -38,7 +38,7 @@ def _price(text: Column) -> Column:
 
 
 def _bad_price(p: Column) -> Column:
-    return p.isNull() | (p <= 0) | (p > MOST_PRICE)
+    return p.isNull() | (p <= 0) | (p * F.coalesce("pts_per_unit", F.lit(1)) > MOST_POINTS)
 
 
 def parse_quotes(raw: DataFrame, syms: DataFrame, keep=()) -> DataFrame:
@@ -137,3 +137,10 @@ def write_ticks(ticks: DataFrame, path: str, mode: str = "append") -> None:
 def write_quarantine(rejected: DataFrame, path: str, mode: str = "append") -> None:
     (rejected.withColumn("date", F.to_date("received_ts"))
      .write.mode(mode).partitionBy("date").parquet(path))
+
+
+def unreadable_rows(raw: DataFrame, syms: DataFrame) -> DataFrame:
+    """Quotes that cannot be read, every column as received, with the reason; copies count once."""
+    received = raw.withColumn("received", F.struct(*raw.columns))
+    bad = parse_quotes(received, syms, keep=("received",)).where("outcome <> 'clean'")
+    return bad.select("received.*", F.col("outcome").alias("reason")).dropDuplicates(["quote_id"])

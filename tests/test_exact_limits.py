@@ -39,9 +39,19 @@ def test_minutes_round_half_to_even(spark):
 def test_malformed_quotes_are_judged_not_fatal(spark):
     good = ("rest", "USD_JPY", "2024-03-04T00:00:00.000000000Z", None, "130.0", "130.1", True, START)
     change = lambda **new: tuple(new.get(k, v) for k, v in zip(("feed", "instrument", "time", "msc", "bid", "ask"), good)) + good[6:]
-    rows = [good, change(ask="Infinity"), change(bid="130.0d"), change(ask="1e400"), change(ask="9" * 400), change(time=None, msc=2**62)]
+    rows = [good, change(ask="Infinity"), change(bid="130.0d"), change(ask="1e400"), change(ask="9" * 400), change(time=None, msc=2**62),
+            change(bid="2000000000", ask="2000000001"), change(bid="1" + "0" * 17, ask="1" + "0" * 17)]
     raw = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "quote_id bigint, feed string, instrument string, time string, "
                                 "time_msc bigint, bid string, ask string, tradeable boolean, received_ts timestamp")
     symbols = spark.createDataFrame([("USD_JPY", 3, 1000.0)], "symbol string, digits int, pts_per_unit double")
     got = [r.outcome for r in parse_quotes(raw, symbols).orderBy("quote_id").collect()]
-    assert got == ["clean", "bad_price", "bad_price", "bad_price", "bad_price", "bad_time"]
+    assert got == ["clean", "bad_price", "bad_price", "bad_price", "bad_price", "bad_time", "clean", "bad_price"]
+
+
+def test_average_entry_rounds_exact_halves_to_even(spark):
+    baskets = [(155.125, 105.306), (130.001, 130.002), (130.002, 130.003), (1.5, 1.5)]
+    rows = [(n, "USD_JPY", 1, 10, p) for n, pair in enumerate(baskets) for p in pair] + [(9, "USD_JPY", 1, 0, 130.0), (10, None, 1, 1, 130.0)]
+    held = spark.createDataFrame(rows, "snapshot_id int, symbol string, side int, centilots bigint, open_price double")
+    dim = spark.createDataFrame([("USD_JPY", 3)], "symbol string, digits int")
+    got = {r["snapshot_id"]: r["avg_price"] for r in positions.average_entry(held, dim).collect()}
+    assert got == {0: 130.216, 1: 130.002, 2: 130.002, 3: 1.5, 9: None, 10: None}

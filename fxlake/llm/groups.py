@@ -34,27 +34,39 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def linked_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Connected groups of the records that share a bucket and pass ``verify``.
-
-    ``buckets`` has ``key`` and ``id``; ``verify`` takes distinct pairs (``a``,
-    ``b``), a < b, and returns those that link.  First each record is compared
-    with the smallest one of its buckets.  Only pairs of a bucket that are
-    not yet in one group are compared after that, so no link between groups is
-    lost and a group of many copies never meets itself in all pairs.
+def linked_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Connected groups of the sets that share a bucket and pass ``verify``.
+
+    ``buckets`` has ``key``, ``id``, the set's ``size`` and how many of its
+    members other sets may ``shared`` have too; ``verify`` takes distinct pairs (``a``,
+    ``b``) and returns those whose Jaccard similarity reaches ``percent``.  First each set is compared
+    with the hub of its buckets, the one with the smallest part of its own, which of many
+    near copies is the one they were copied from.  Only sets of a bucket that are
+    not yet in one group are compared after that, and of these only such
+    as can still reach the similarity: what a set has alone counts against it with any partner.
+    No link between groups is lost, and a group of many copies never meets itself in all pairs.
     Returns ``id`` and ``component`` for records in groups of two or more.
     """
-    shared = buckets.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least <> most")
-    members = stored(buckets.join(shared, "key").select("key", "id", "least"), "buckets")
-    first = members.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
+    own = F.struct(((F.col("size") - F.col("shared")) / F.col("size")).alias("own"), "id")
+    hubs = buckets.groupBy("key").agg(F.min(own).alias("hub"), F.count("id").alias("n")).where("n > 1").select("key", F.col("hub.id").alias("hub"))
+    members = stored(buckets.join(hubs, "key").where("id <> hub"), "buckets")
+    first = members.select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct()
     edges = stored(verify(first), "edges")
     found = components(edges)
-    labelled = members.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2")
-    apart = stored(labelled.join(mixed.select("key"), "key"), "buckets")
-    other = apart.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = apart.join(other, "key").where("id < b and component <> other").select(F.col("id").alias("a"), "b").distinct()
-    more = stored(verify(rest.join(first, ["a", "b"], "left_anti")), "edges")
+    labelled = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    least = labelled.groupBy("key").agg(F.min("size").alias("least_size"), F.min(F.col("size") - F.col("shared")).alias("least_own"),
+                                        F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2")
+    # any partner adds what it has alone, and what it has beyond the shared part of this set
+    more_size = F.greatest("least_own", F.col("least_size") - F.col("shared"))
+    able = stored(labelled.join(least, "key").where(100 * F.col("shared") >= percent * (F.col("size") + more_size)).select(
+        "key", "id", "size", "shared", "component"), "buckets")
+    mixed = able.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2").select("key")
+    apart = able.join(mixed, "key")
+    other = apart.select("key", F.col("id").alias("b"), F.col("size").alias("b_size"), F.col("shared").alias("b_shared"), F.col("component").alias("other"))
+    both = F.least("shared", "b_shared")
+    reach = 100 * both >= percent * (F.col("size") + F.col("b_size") - both)
+    rest = apart.withColumnRenamed("key", "k").join(other, (F.col("k") == F.col("key")) & (F.col("id") < F.col("b")) & (F.col("component") != F.col("other")) & reach)
+    more = stored(verify(rest.select(F.col("id").alias("a"), "b").distinct()), "edges")
     if more.isEmpty():
         return found
     return components(edges.union(more))

@@ -153,20 +153,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
             for doc_id, body in zip(batch[0].to_pylist(), batch[1]):
                 tokens = shingles(body.as_py())
                 at = place(tokens)
-                keys = index_keys(tokens, bit(shared, at) + bit(frequent, at)) if len(tokens) else []
+                classes = bit(shared, at) + bit(frequent, at)
+                keys = index_keys(tokens, classes) if len(tokens) else []
                 node = int.from_bytes(xxh3_128_digest(tokens.tobytes())[:8], "little", signed=True) if len(tokens) else None
-                rows.append((doc_id, len(tokens), node, np.array(keys, np.uint64).view(np.int64), tokens.tobytes() if keys else None))
+                rows.append((doc_id, len(tokens), int((classes > 0).sum()), node, np.array(keys, np.uint64).view(np.int64), tokens.tobytes() if keys else None))
             if rows:
-                ids, sizes, nodes, keys, sets = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                ids, sizes, common, nodes, keys, sets = zip(*rows)
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(common, pa.int64()), pa.array(nodes, pa.int64()),
                                                   pa.array(keys, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
-                                                 names=["id", "n_shingles", "node", "keys", "tokens"])
+                                                 names=["id", "n_shingles", "shared", "node", "keys", "tokens"])
 
-    schema = "id bigint, n_shingles bigint, node bigint, keys array<bigint>, tokens binary"
+    schema = "id bigint, n_shingles bigint, shared bigint, node bigint, keys array<bigint>, tokens binary"
     rows = stored(docs.select(F.col(id_column).cast("bigint"), F.col(text)).mapInArrow(index, schema), "shingle-index")
-    sets = stored(rows.where("tokens is not null").groupBy("node").agg(F.first("keys").alias("keys"), F.first("tokens").alias("tokens")), "shingle-sets")
-    buckets = sets.select(F.explode("keys").alias("key"), F.col("node").alias("id"))
-    groups = linked_groups(buckets, lambda pairs: similar(pairs, sets))
+    sets = stored(rows.where("tokens is not null").groupBy("node").agg(
+        F.first("keys").alias("keys"), F.first("tokens").alias("tokens"), F.first("n_shingles").alias("size"), F.first("shared").alias("shared")), "shingle-sets")
+    buckets = sets.select(F.explode("keys").alias("key"), F.col("node").alias("id"), "size", "shared")
+    groups = linked_groups(buckets, lambda pairs: similar(pairs, sets), PERCENT)
     least = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("least")).join(
         groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = least.join(least.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("node", "component_id")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.llm.tables import stored
 
+#: Hubs that the sets of a bucket are compared with before the rest meets in pairs.
+ROUNDS = 3
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id reachable) for every end of an edge (``a``, ``b``).
@@ -34,39 +38,46 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def linked_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Connected groups of the sets that share a bucket and pass ``verify``.
+def linked_groups(buckets: DataFrame, overlap: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Connected groups of the sets that share a bucket and whose Jaccard similarity reaches ``percent``.
 
     ``buckets`` has ``key``, ``id``, the set's ``size`` and how many of its
-    members other sets may ``shared`` have too; ``verify`` takes distinct pairs (``a``,
-    ``b``) and returns those whose Jaccard similarity reaches ``percent``.  First each set is compared
-    with the hub of its buckets, the one with the smallest part of its own, which of many
-    near copies is the one they were copied from.  Only sets of a bucket that are
-    not yet in one group are compared after that, and of these only such
-    as can still reach the similarity: what a set has alone counts against it with any partner.
-    No link between groups is lost, and a group of many copies never meets itself in all pairs.
+    members other sets may ``shared`` have too; ``overlap`` takes distinct pairs (``a``, ``b``) and adds
+    ``a_size``, ``b_size`` and the number of members in ``both``.
+
+    In each round the sets of a bucket are compared with its hub alone, the one with the smallest part of
+    its own, which of many near copies is the one they were copied from.  One
+    minus the similarity is a metric, so a set that the hub misses can only link with one it holds if their
+    distances to the hub are close; only such pairs are compared.  The sets missed go to the next round.
+    What then remains is compared in pairs, so no link is lost.  Pairs are also ruled
+    out where what each set has alone keeps them apart.
     Returns ``id`` and ``component`` for records in groups of two or more.
     """
+    most = 1 - percent / 100
+    near = 100 * F.col("both") >= percent * (F.col("a_size") + F.col("b_size") - F.col("both"))
+    away = 1 - F.col("both") / (F.col("a_size") + F.col("b_size") - F.col("both"))
+
+    def pairs(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+        """Links among the pairs of a bucket that may reach the similarity."""
+        other = right.select(*[F.col(c).alias(f"{c}_2") for c in right.columns])
+        common = F.least("shared", "shared_2")
+        able = 100 * common >= percent * (F.col("size") + F.col("size_2") - common)
+        met = left.join(other, (F.col("key") == F.col("key_2")) & (F.col("id") != F.col("id_2")) & condition & able)
+        return stored(overlap(met.select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()).where(near).select("a", "b"), "edges")
+
+    members, edges = stored(buckets.select("key", "id", "size", "shared"), "buckets"), []
     own = F.struct(((F.col("size") - F.col("shared")) / F.col("size")).alias("own"), "id")
-    hubs = buckets.groupBy("key").agg(F.min(own).alias("hub"), F.count("id").alias("n")).where("n > 1").select("key", F.col("hub.id").alias("hub"))
-    members = stored(buckets.join(hubs, "key").where("id <> hub"), "buckets")
-    first = members.select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct()
-    edges = stored(verify(first), "edges")
-    found = components(edges)
-    labelled = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    least = labelled.groupBy("key").agg(F.min("size").alias("least_size"), F.min(F.col("size") - F.col("shared")).alias("least_own"),
-                                        F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2")
-    # any partner adds what it has alone, and what it has beyond the shared part of this set
-    more_size = F.greatest("least_own", F.col("least_size") - F.col("shared"))
-    able = stored(labelled.join(least, "key").where(100 * F.col("shared") >= percent * (F.col("size") + more_size)).select(
-        "key", "id", "size", "shared", "component"), "buckets")
-    mixed = able.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).where("c1 <> c2").select("key")
-    apart = able.join(mixed, "key")
-    other = apart.select("key", F.col("id").alias("b"), F.col("size").alias("b_size"), F.col("shared").alias("b_shared"), F.col("component").alias("other"))
-    both = F.least("shared", "b_shared")
-    reach = 100 * both >= percent * (F.col("size") + F.col("b_size") - both)
-    rest = apart.withColumnRenamed("key", "k").join(other, (F.col("k") == F.col("key")) & (F.col("id") < F.col("b")) & (F.col("component") != F.col("other")) & reach)
-    more = stored(verify(rest.select(F.col("id").alias("a"), "b").distinct()), "edges")
-    if more.isEmpty():
-        return found
-    return components(edges.union(more))
+    for _ in range(ROUNDS):
+        hubs = members.groupBy("key").agg(F.min(own).alias("hub"), F.count("id").alias("n")).where("n > 1").select("key", F.col("hub.id").alias("hub"))
+        met = members.join(hubs, "key").where("id <> hub")
+        seen = stored(overlap(met.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()).select(
+            F.col("a").alias("id"), F.col("b").alias("hub"), near.alias("near"), away.alias("away")), "hub-distances")
+        edges.append(seen.where("near").select(F.col("id").alias("a"), F.col("hub").alias("b")))
+        met = stored(met.join(seen, ["id", "hub"]), "buckets")
+        missed = met.where("not near")
+        edges.append(pairs(missed.where(F.col("away") <= 2 * most + 1e-9), met.where("near"), F.col("away") - F.col("away_2") <= most + 1e-9))
+        members = missed.select("key", "id", "size", "shared")
+        if members.isEmpty():
+            break
+    edges.append(pairs(members, members, F.col("id") < F.col("id_2")))
+    return components(reduce(DataFrame.union, edges))

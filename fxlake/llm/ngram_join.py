@@ -117,20 +117,15 @@ def index_keys(tokens: np.ndarray, classes: np.ndarray) -> list[int]:
     return list(keys)
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets reach the Jaccard similarity."""
-    @F.arrow_udf("boolean")
-    def reach(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right):
-            x, y = (np.frombuffer(s.as_py(), np.uint64) for s in (a, b))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-        return pa.array(out, pa.bool_())
-
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("tokens").alias(f"{name}_tokens"), F.length("tokens").alias(f"{name}_size"))
-    near = (100 * F.least("a_size", "b_size") >= PERCENT * F.greatest("a_size", "b_size"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(near).where(reach("a_tokens", "b_tokens")).select("a", "b")
+def overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) with the sizes of their sets and the number of shingles in ``both``."""
+    @F.arrow_udf("bigint")
+    def common(left: pa.Array, right: pa.Array) -> pa.Array:
+        read = lambda s: np.frombuffer(s.as_py(), np.uint64)
+        return pa.array([len(np.intersect1d(read(a), read(b), assume_unique=True)) for a, b in zip(left, right)], pa.int64())
+
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("tokens").alias(f"{name}_tokens"), F.col("size").alias(f"{name}_size"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_size", "b_size", common("a_tokens", "b_tokens").alias("both"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -168,7 +163,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     sets = stored(rows.where("tokens is not null").groupBy("node").agg(
         F.first("keys").alias("keys"), F.first("tokens").alias("tokens"), F.first("n_shingles").alias("size"), F.first("shared").alias("shared")), "shingle-sets")
     buckets = sets.select(F.explode("keys").alias("key"), F.col("node").alias("id"), "size", "shared")
-    groups = linked_groups(buckets, lambda pairs: similar(pairs, sets), PERCENT)
+    groups = linked_groups(buckets, lambda pairs: overlap(pairs, sets), PERCENT)
     least = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("least")).join(
         groups.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = least.join(least.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("node", "component_id")

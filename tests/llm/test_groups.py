@@ -19,11 +19,11 @@ def test_one_large_group_of_near_copies(spark, monkeypatch):
         docs.append(near)
     docs += [[word() for _ in range(40)] + text[:120] for _ in range(200)]  # a passage that unlike texts share
 
-    def similar(pairs, sets, keep=ngram_join.similar):
+    def overlap(pairs, sets, keep=ngram_join.overlap):
         compared.append(pairs.count())
         return keep(pairs, sets)
 
-    monkeypatch.setattr(ngram_join, "similar", similar)
+    monkeypatch.setattr(ngram_join, "overlap", overlap)
     rows = [(n, " ".join(words)) for n, words in enumerate(docs)]
     rng.shuffle(rows)
     got = {r["id"]: r["component_id"] for r in ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)).collect()}

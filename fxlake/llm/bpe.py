@@ -318,7 +318,7 @@ def word_blocks(text: str) -> Iterator[list[str]]:
 
 @functools.lru_cache(maxsize=4)
 def load(path: str) -> ByteBpe:
-    """The tokenizer of a file, read once in each Python process."""
+    """The tokenizer of a file, read once in each worker process."""
     return ByteBpe(path)
 
 

@@ -128,7 +128,7 @@ class CountingTransducer:
 
 @functools.lru_cache(maxsize=4)
 def transducer(path: str) -> CountingTransducer:
-    """The transducer of a file, made once in each Python process."""
+    """The transducer of a file, made once in each worker process."""
     return CountingTransducer(path)
 
 

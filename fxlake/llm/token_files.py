@@ -77,7 +77,7 @@ class WordEncoder:
 
 @functools.lru_cache(maxsize=4)
 def load(path: str) -> WordEncoder:
-    """The encoder of a file, made once in each Python process."""
+    """The encoder of a file, made once in each worker process."""
     return WordEncoder(path)
 
 

@@ -2,7 +2,7 @@
 
 Trades are built with ``lead`` over each symbol's bars (one row per bar), and
 the summary is a running product of returns per symbol, so no step gathers a
-symbol's trades into one Python object.
+symbol's trades into one object.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ series and labelling every tick with its events, basket state and profit.
 A grid fill depends on every earlier fill and on a re-rounded average, so no
 window can express it; the replay is a short sequential scan.  Spark
 partitions the work: ``groupBy(keys).applyInPandas`` sends each group (a
-symbol-day of minute bars, or a symbol's hourly bars) to a Python worker
+symbol-day of minute bars, or a symbol's hourly bars) to a worker process
 through Arrow, where the scan runs over NumPy arrays.  Groups are bounded by
 the calendar (1,440 minute bars per day, 24 hourly bars per day), not by the
 volume of landed data.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
-# Ship this module's code with the grouped functions so Python workers do not
+# Ship this module's code with the grouped functions so worker processes do not
 # need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -8,7 +8,6 @@ import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from builders import tick, ticks_df
 from fxlake.operators.asof import asof_quote

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.functions.prices import round_even
-from fxlake.operators.asof import asof_quote
+from fxlake.operators.asof import asof_join, asof_quote
 from fxlake.operators.orders import entry_price, terminal_payload
-from fxlake.operators.views import ACCOUNT, daily_positions, flat_spans
+from fxlake.operators.quality import spread_gate
+from fxlake.operators.views import ACCOUNT, basket_episodes as episodes, daily_positions, flat_spans
 from fxlake.plans import positions
 from fxlake.plans.history import order_outcome_log
 from fxlake.plans.market import quote_rows, symbols_dim
@@ -31,8 +32,9 @@ def account_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that these views list."""
-    return _as_views(positions.rest_positions(spark, data_dir), "rest", "poll_id", "ticket", "profit").union(
-        _as_views(positions.terminal_positions(spark, data_dir), "terminal", "snapshot_id", "ticket", "profit"))
+    columns = ("ticket", "symbol", "profit")
+    return _as_views(positions.rest_positions(spark, data_dir), "rest", "poll_id", *columns).union(
+        _as_views(positions.terminal_positions(spark, data_dir), "terminal", "snapshot_id", *columns))
 
 
 def account_daily_statement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +95,37 @@ def order_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     member = lambda name: F.get_json_object("body", f"$.orderFillTransaction.{name}")
     answers = read_raw(spark, data_dir, "order_responses").select("response_id", member("units").alias("units_text"), member("price").alias("price_text"))
     return slippage(filled.join(answers, "response_id"), quote_rows(spark, data_dir), symbols_dim(spark, data_dir))
+
+
+def gate_audit(orders: DataFrame, ticks: DataFrame, views: DataFrame, held: DataFrame) -> DataFrame:
+    """What the entry gates said when each order was sent: market, spread and positions held.
+
+    REST accounts are judged by what they hold in the order's symbol, terminal accounts by all they
+    hold.  What is not known, for want of a quote, a view or a symbol, is null and does not pass.
+    """
+    account = F.concat_ws("/", "channel", "account_id")
+    quoted = asof_quote(landed(orders, "sent-orders"), ticks, "sent_ts", prefix="", fields=("bid_pts", "ask_pts", "tradeable"))
+    gated = spread_gate(quoted).withColumn("gate", F.when(F.col("tradeable").isNotNull(), F.col("gate"))).withColumn("account", account)
+    seen = asof_join(landed(gated, "gated-orders"), views.withColumn("account", account), "account", "sent_ts", "account", "snapshot_ts", "view_id",
+                     fields=["view_id"], prefix="", bucket_seconds=86_400)
+    scope = F.when(F.col("channel") == "rest", F.col("symbol")).otherwise("").alias("scope")
+    counts = held.groupBy("channel", "view_id", scope).agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("view_id").isNotNull() & F.col("scope").isNotNull()
+    return seen.select("*", scope).join(counts, ["channel", "view_id", "scope"], "left").withColumn(
+        "held", F.when(known, F.coalesce("n", F.lit(0)).cast("bigint"))).select(
+        "response_id", "account_id", "sent_ts", "channel", "symbol", "status", "gate", "spread_pts", "held",
+        F.coalesce((F.col("gate") == "GO") & (F.col("held") == 0), F.lit(False)).alias("passed"))
+
+
+def order_gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order sent, with what the entry gates said at that moment beside how it ended."""
+    orders = order_outcome_log(spark, data_dir).select("response_id", "account_id", "sent_ts", "channel", "symbol", "status")
+    return gate_audit(orders, quote_rows(spark, data_dir), account_views(spark, data_dir), account_positions(spark, data_dir))
+
+
+def basket_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every basket of the terminal accounts from first position to last close: how deep it went and how it stood at the end."""
+    held = _as_views(positions.terminal_positions(spark, data_dir), "terminal", "snapshot_id", "ticket", "symbol", "side", "centilots", "profit")
+    found = episodes(held.where("symbol is not null"), _as_views(positions.terminal_polls(spark, data_dir), "terminal", "snapshot_id"))
+    return found.select("account_id", "symbol", "side", F.col("first_view").alias("first_snapshot_id"), "first_ts", "last_ts", "closed_ts",
+                        F.col("views").alias("snapshots"), "tickets", "most_positions", "most_centilots", "worst_profit", "last_profit")

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.functions.prices import to_points
-from fxlake.functions.times import order_key
+from fxlake.functions.times import add_seconds, order_key
+from fxlake.operators.asof import asof_quote
+from fxlake.operators.bars import last_tick_time
 from fxlake.operators.crossing import first_crossing
 from fxlake.plans.market import quote_rows, symbols_dim
 from fxlake.plans.signals import all_order_intents
 from fxlake.sources.tables import landed
 
+HORIZON_MINUTES = (1, 5, 60, 480)
+
 
 def bracket_results(intents: DataFrame, ticks: DataFrame, dim: DataFrame) -> DataFrame:
     """Won, lost and open orders per rule and symbol, with the points earned.
@@ -42,3 +46,27 @@ def bracket_results(intents: DataFrame, ticks: DataFrame, dim: DataFrame) -> Dat
 def bracket_order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule and symbol, how many bracket orders won, lost or stayed open, and the points earned."""
     return bracket_results(all_order_intents(spark, data_dir), quote_rows(spark, data_dir), symbols_dim(spark, data_dir))
+
+
+def markouts(intents: DataFrame, ticks: DataFrame, dim: DataFrame, minutes: tuple[int, ...] = HORIZON_MINUTES) -> DataFrame:
+    """Per rule, symbol and horizon, what orders stood to earn when closed that many minutes later.
+
+    They are valued at the symbol's latest quote by then, whatever their own levels.  Orders whose horizon
+    ends after the last tick of all are pending.  Equal orders each count.
+    """
+    keys = ["rule", "symbol", "ts", "side", "price_pts"]
+    priced = intents.join(dim.select("symbol", "pts_per_unit"), "symbol").withColumn("price_pts", to_points(F.col("price"), F.col("pts_per_unit")))
+    orders = landed(priced.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), "priced-orders")
+    spans = orders.withColumn("minutes", F.explode(F.array(*map(F.lit, minutes)))).withColumn("until", add_seconds(F.col("ts"), F.col("minutes") * 60))
+    closing = F.when(F.col("side") > 0, F.col("bid_pts")).otherwise(F.col("ask_pts"))
+    judged = asof_quote(spans, ticks, "until", prefix="", fields=("bid_pts", "ask_pts")).withColumn("pending", F.col("until") > last_tick_time(ticks)).withColumn(
+        "result", F.when(~F.col("pending"), F.col("side") * (closing - F.col("price_pts"))))
+    count = lambda when: F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0)).alias
+    return judged.groupBy("rule", "symbol", "minutes").agg(
+        F.sum("n").alias("orders"), count(F.col("pending"))("pending"), count(F.col("result") > 0)("won"),
+        F.sum(F.col("result") * F.col("n")).alias("total_pts"), F.min("result").alias("worst_pts"), F.max("result").alias("best_pts"))
+
+
+def entry_rule_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All entry rules compared by what their orders stood to earn one minute to eight hours later."""
+    return markouts(all_order_intents(spark, data_dir), quote_rows(spark, data_dir), symbols_dim(spark, data_dir))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from fxlake.operators import bars as b
 from fxlake.operators import indicators as ind
 from fxlake.operators.backtest import crossover_trades as _trades, trade_summary
+from fxlake.operators.comovement import correlations
 from fxlake.plans.market import quote_rows, symbols_dim, tick_cutoff, ticks
+from fxlake.sources.tables import landed
 
 BAR_OUT = b.BAR_COLUMNS
 
@@ -105,3 +107,8 @@ def bar_signal_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ind.bollinger(d)
     return d.select("symbol", "ts", "direction", "three", "slope", "breakout",
                     F.col("signal").alias("bollinger"))
+
+
+def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely any two pairs move together from hour to hour, to choose whose baskets may be pooled."""
+    return correlations(landed(hourly_mid(spark, data_dir, complete_only=True).select("symbol", "ts", "close"), "hourly-closes"))

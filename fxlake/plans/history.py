@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.operators import minute_history
+from fxlake.operators.runs import missing_stretches
 from fxlake.plans.bars import bars
 from fxlake.plans.market import symbols_dim
 from fxlake.session import shared_dir
@@ -121,3 +122,10 @@ def minute_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     path = shared_dir(spark, "minute-history")
     minute_history.write_minutes(minute_history.combine(minute_sources(spark, data_dir)), path)
     return minute_history.history(spark.read.parquet(path), symbols_dim(spark, data_dir))
+
+
+def history_repair_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches that quotes cover but the candle history lacks, as page requests ready to fetch."""
+    needed = bars(spark, data_dir, components=("mid",), complete_only=True, prices_only=True)
+    held = backfill_candle_history(spark, data_dir).where("component = 'mid' and complete")
+    return missing_stretches(needed, held).select("symbol", "granularity", "from_ts", "to_ts", "missing")

@@ -770,6 +770,94 @@ SELECT account_id, symbol, ts, side, units, price, tp, sl, poll_ts FROM decided
 WHERE NOT EXISTS (SELECT 1 FROM positions x WHERE x.poll_id = d.poll_id AND x.symbol = d.symbol)
 """
 
+HISTORY_REPAIR_REQUESTS = with_ticks(_BARS + "," + _CANDLES + r""",
+needed AS (
+  SELECT b.symbol, b.granularity, b.ts, b.end_ts, h.ts IS NULL AS missing
+  FROM bars b LEFT JOIN history h
+    ON h.symbol = b.symbol AND h.granularity = b.granularity AND h.ts = b.ts AND h.component = 'mid' AND h.complete
+  WHERE b.component = 'mid' AND b.end_ts <= (SELECT m FROM cut)
+),
+runs AS (SELECT *, count(*) FILTER (NOT missing) OVER (PARTITION BY symbol, granularity ORDER BY ts) AS run FROM needed),
+gaps AS (SELECT *, min(ts) OVER (PARTITION BY symbol, granularity, run) AS start FROM runs WHERE missing)
+SELECT symbol, granularity, min(ts) AS from_ts, max(end_ts) AS to_ts, count(*) AS missing
+FROM gaps
+GROUP BY symbol, granularity, run, (epoch_us(ts) - epoch_us(start)) // (5000 * (epoch_us(end_ts) - epoch_us(ts)))
+""")
+
+PAIR_CORRELATION = with_ticks(_BARS + r""",
+h AS (SELECT symbol, ts, close FROM bars WHERE granularity = 'H1' AND component = 'mid' AND end_ts <= (SELECT m FROM cut)),
+p AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, a.ts, a.close AS ca, b.close AS cb
+      FROM h a JOIN h b ON a.ts = b.ts AND a.symbol < b.symbol),
+d AS (SELECT *, ln(ca / lag(ca) OVER w) AS ma, ln(cb / lag(cb) OVER w) AS mb FROM p
+      WINDOW w AS (PARTITION BY symbol_a, symbol_b ORDER BY ts))
+SELECT symbol_a, symbol_b, count(*) AS hours,
+       CASE WHEN count(*) > 3 AND min(ca) < max(ca) AND min(cb) < max(cb) THEN corr(ma, mb) END AS correlation
+FROM d GROUP BY symbol_a, symbol_b
+""")
+
+BASKET_EPISODES = "WITH " + _TERMINAL_POSITIONS.strip() + r""",
+v AS (SELECT *, lag(snapshot_id) OVER w AS previous, lead(snapshot_ts) OVER w AS next_ts,
+             row_number() OVER w AS n FROM polls WINDOW w AS (PARTITION BY account_id ORDER BY snapshot_ts, snapshot_id)),
+b AS (SELECT v.*, p.symbol, p.side, count(*) AS positions, sum(p.centilots) AS centilots,
+             sum(CAST(coalesce(p.profit, 0) AS DECIMAL(28, 6))) AS profit
+      FROM positions p JOIN v USING (snapshot_id) WHERE p.symbol IS NOT NULL GROUP BY ALL),
+s AS (SELECT b.*, NOT EXISTS (
+        SELECT 1 FROM positions x JOIN positions y ON x.ticket = y.ticket AND x.symbol = y.symbol AND x.side = y.side
+        WHERE x.snapshot_id = b.snapshot_id AND y.snapshot_id = b.previous AND x.symbol = b.symbol AND x.side = b.side) AS begins FROM b),
+x AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY account_id, symbol, side ORDER BY n) AS episode FROM s),
+t AS (SELECT x.account_id, x.symbol, x.side, x.episode, count(DISTINCT p.ticket) AS tickets
+      FROM x JOIN positions p ON p.snapshot_id = x.snapshot_id AND p.symbol = x.symbol AND p.side = x.side GROUP BY ALL)
+SELECT account_id, symbol, side, arg_min(snapshot_id, n) AS first_snapshot_id, min(snapshot_ts) AS first_ts, max(snapshot_ts) AS last_ts,
+       arg_max_null(next_ts, n) AS closed_ts, count(*) AS snapshots,
+       any_value(t.tickets) AS tickets, max(positions) AS most_positions, max(centilots) AS most_centilots,
+       CAST(min(profit) AS DOUBLE) AS worst_profit, CAST(arg_max(profit, n) AS DOUBLE) AS last_profit
+FROM x JOIN t USING (account_id, symbol, side, episode) GROUP BY account_id, symbol, side, episode
+"""
+
+ORDER_GATE_AUDIT = with_ticks(r"""
+orders AS (""" + ORDER_OUTCOME_LOG.strip() + r"""),
+rest AS (WITH """ + _TRADE_POSITIONS.strip() + r""" SELECT poll_id, symbol FROM positions),
+terminal AS (WITH """ + _TERMINAL_POSITIONS.strip() + r""" SELECT snapshot_id FROM positions),
+views AS (
+  SELECT 'rest' AS channel, account_id, poll_id AS view_id, snapshot_ts FROM trade_polls
+  UNION ALL SELECT DISTINCT 'terminal', account_id, snapshot_id, snapshot_ts FROM terminal_snapshots WHERE positions IS NOT NULL
+),
+seen AS (
+  SELECT o.*, (SELECT arg_max(v.view_id, (v.snapshot_ts, v.view_id)) FROM views v
+               WHERE v.channel = o.channel AND v.account_id = o.account_id AND v.snapshot_ts <= o.sent_ts) AS view_id FROM orders o
+),
+gated AS (
+  SELECT s.*, q.ask_pts - q.bid_pts AS spread_pts,
+         CASE WHEN q.ts IS NULL THEN NULL WHEN NOT q.tradeable THEN 'CLOSED' WHEN q.ask_pts - q.bid_pts < 20 THEN 'GO' ELSE 'SKIP' END AS gate,
+         CASE WHEN view_id IS NULL OR (channel = 'rest' AND symbol IS NULL) THEN NULL
+              WHEN channel = 'rest' THEN (SELECT count(*) FROM rest r WHERE r.poll_id = s.view_id AND r.symbol = s.symbol)
+              ELSE (SELECT count(*) FROM terminal t WHERE t.snapshot_id = s.view_id) END AS held
+  FROM seen s LEFT JOIN LATERAL (""" + _latest_tick("s.symbol", "s.sent_ts") + r""") q ON true
+)
+SELECT response_id, account_id, sent_ts, channel, symbol, status, gate, spread_pts, held,
+       coalesce(gate = 'GO' AND held = 0, false) AS passed
+FROM gated
+""")
+
+ENTRY_RULE_MARKOUTS = with_ticks(r"""
+intents AS (
+""" + "\n  UNION ALL\n".join(f"SELECT '{rule}' AS rule, symbol, ts, side, price FROM ({sql.strip()})" for rule, sql in (
+    ("three_candle", THREE_CANDLE_BRACKET_ORDERS), ("bollinger", BOLLINGER_ORDERS), ("momentum", MOMENTUM_ALERT_ORDERS),
+    ("range_breakout", RANGE_BREAKOUT_ORDERS), ("cross_pair_jump", CROSS_PAIR_JUMP_ORDERS))) + r"""
+),
+h AS (SELECT i.*, m.minutes, i.ts + to_minutes(m.minutes) AS until, d.pts_per_unit
+      FROM intents i JOIN dim d USING (symbol) CROSS JOIN (VALUES (1), (5), (60), (480)) m(minutes)),
+r AS (
+  SELECT h.*, until > (SELECT max(ts) FROM ticks) AS pending,
+         side * (CASE WHEN side > 0 THEN q.bid_pts ELSE q.ask_pts END - CAST(round(price * pts_per_unit) AS BIGINT)) AS result
+  FROM h LEFT JOIN LATERAL (""" + _latest_tick("h.symbol", "h.until") + r""") q ON true
+)
+SELECT rule, symbol, minutes, count(*) AS orders, count(*) FILTER (pending) AS pending,
+       count(*) FILTER (NOT pending AND result > 0) AS won, sum(result) FILTER (NOT pending) AS total_pts,
+       min(result) FILTER (NOT pending) AS worst_pts, max(result) FILTER (NOT pending) AS best_pts
+FROM r GROUP BY rule, symbol, minutes
+""")
+
 BY_QUERY = {
     "ingest_instruments": INGEST_INSTRUMENTS,
     "ingest_quotes": INGEST_QUOTES,
@@ -820,6 +908,11 @@ BY_QUERY = {
     "snapshot_page": SNAPSHOT_PAGE,
     "slope_cadence_orders": SLOPE_CADENCE_ORDERS,
     "flat_gate_intents": FLAT_GATE_INTENTS,
+    "history_repair_requests": HISTORY_REPAIR_REQUESTS,
+    "pair_correlation": PAIR_CORRELATION,
+    "basket_episodes": BASKET_EPISODES,
+    "order_gate_audit": ORDER_GATE_AUDIT,
+    "entry_rule_markouts": ENTRY_RULE_MARKOUTS,
 }
 
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from fxlake.plans import bars, history, ledgers, market, positions, signals
+from fxlake.plans import accounts, backtests, bars, history, ledgers, market, positions, signals
 
 JOBS = {
     "ingest_quotes": (market.ingest_quotes, ["quote_id"]),
@@ -36,6 +36,11 @@ JOBS = {
     "ingest_terminal_bars": (history.ingest_terminal_bars, ["symbol", "timeframe", "ts"]),
     "ingest_bar_exports": (history.ingest_bar_exports, ["symbol", "ts"]),
     "order_outcome_log": (history.order_outcome_log, ["response_id"]),
+    "history_repair_requests": (history.history_repair_requests, ["symbol", "granularity", "from_ts"]),
+    "pair_correlation": (bars.pair_correlation, ["symbol_a", "symbol_b"]),
+    "basket_episodes": (accounts.basket_episodes, ["symbol", "side", "first_snapshot_id"]),
+    "order_gate_audit": (accounts.order_gate_audit, ["response_id"]),
+    "entry_rule_markouts": (backtests.entry_rule_markouts, ["rule", "symbol", "minutes"]),
     "daily_grid_ledger": (ledgers.daily_grid_ledger, ["symbol", "ts"]),
     "long_grid_ledger": (ledgers.long_grid_ledger, ["symbol", "ts"]),
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from fxlake.plans import bars, history, market, positions, reference_sql, signals
+from fxlake.plans import accounts, backtests, bars, history, market, positions, reference_sql, signals
 from frames import duck, rows_of_duck, rows_of_spark, same_rows
 
 JOBS = {
@@ -58,6 +58,11 @@ JOBS = {
     "snapshot_page": signals.snapshot_page,
     "slope_cadence_orders": positions.slope_cadence_orders,
     "flat_gate_intents": positions.flat_gate_intents,
+    "history_repair_requests": history.history_repair_requests,
+    "pair_correlation": bars.pair_correlation,
+    "basket_episodes": accounts.basket_episodes,
+    "order_gate_audit": accounts.order_gate_audit,
+    "entry_rule_markouts": backtests.entry_rule_markouts,
 }
 
 

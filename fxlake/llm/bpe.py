@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import codecs
 import functools
+import itertools
 import json
 import re
 import unicodedata
@@ -54,16 +55,16 @@ class Memo(dict):
 class WordTable(dict):
     """A bounded table of results for words; those of all unseen words of a block are made together."""
 
-    def __init__(self, make: Callable[[list[str]], Iterable]):
+    def __init__(self, make: Callable[[list[str]], Iterable], most: int = MEMO_WORDS):
         super().__init__()
-        self.make = make
+        self.make, self.most = make, most
 
     def look_up(self, words: list[str]) -> list:
-        new = set(words).difference(self)
-        if len(self) + len(new) > MEMO_WORDS:
+        distinct = set(words)
+        new = list(itertools.filterfalse(self.__contains__, distinct))
+        if len(self) + len(new) > self.most:
             self.clear()
-            new = set(words)
-        new = list(new)
+            new = list(distinct)
         self.update(zip(new, self.make(new)))
         found = list(map(self.__getitem__, words))
         for word in new:

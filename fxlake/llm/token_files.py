@@ -13,6 +13,7 @@ lost or repeated task left behind are in no manifest and are never read.
 from __future__ import annotations
 
 import functools
+import os
 import re
 import uuid
 import zlib
@@ -26,11 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fxlake.llm.bpe import SPACES, Memo
+from fxlake.llm.bpe import Memo, WordTable
+from fxlake.llm.words import TABLE_WORDS, cut, groups
 
 SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 64
-NOT_SPACE = re.compile(f"[^{SPACES}]+")
+ASCII_SPACES = "\t\n\v\f\r "
 # the parts that many vocabularies split lower-case words into, for ASCII
 PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 PARTS_SAMPLE = "It's WE'LL rock'n'roll!'s x19,007-b_c 'd''T (o'clock)..."
@@ -54,11 +56,11 @@ class WordEncoder:
         self.type = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
-        self.words, self.parts = Memo(self._word), Memo(self._part)
-        self.has_parts = all(self._joined(w) == self._whole(w) for w in PARTS_SAMPLE.split())
+        self.words, self.parts = WordTable(self._words, TABLE_WORDS), Memo(self._part)
+        self.has_parts = [self._joined(w) for w in PARTS_SAMPLE.split()] == self._whole(PARTS_SAMPLE.split())
 
-    def _whole(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.type).tobytes()
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, self.type).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _part(self, part: str) -> bytes:
         """The ids of a part by the merge model alone, without normalising or splitting it again."""
@@ -67,17 +69,26 @@ class WordEncoder:
     def _joined(self, word: str) -> bytes:
         return b"".join(map(self.parts.__getitem__, PARTS.findall(word.lower())))
 
-    def _word(self, word: str) -> bytes:
-        plain = self.has_parts and word.isascii() and word.isprintable() and not any(s in word for s in self.special)
-        return self._joined(word) if plain else self._whole(word)
+    def _words(self, words: list[str]) -> list[bytes]:
+        plain = [self.has_parts and word.isascii() and word.isprintable() and not any(s in word for s in self.special) for word in words]
+        others = iter(self._whole([word for word, joined in zip(words, plain) if not joined]))
+        return [self._joined(word) if joined else next(others) for word, joined in zip(words, plain)]
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, NOT_SPACE.findall(text)))
+    def encode_all(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts laid end to end, each closed by ``end_id``, and how many each has."""
+        words, bounds = cut(texts)
+        coded = words.dictionary_encode()
+        found = self.words.look_up([word.strip(ASCII_SPACES) for word in coded.dictionary.to_pylist()])
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // self.type.itemsize
+        ids = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(found), self.type)).take(coded.indices)
+        ends = np.append(0, np.cumsum(np.diff(ends)[coded.indices.to_numpy()]))[bounds]
+        return np.insert(ids.flatten().to_numpy(), ends[1:], end_id), np.diff(ends) + 1
 
 
 @functools.lru_cache(maxsize=4)
 def load(path: str) -> WordEncoder:
     """The encoder of a file, made once in each worker process."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a worker already
     return WordEncoder(path)
 
 
@@ -131,19 +142,17 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_c
         store, path = open_store(folder)
         store.create_dir(path)
         name = f"{path}/part-{task.partitionId():05d}-{uuid.uuid4().hex}"
-        end, total = np.array([end_id], encoder.type).tobytes(), 0
+        total = 0
         with store.open_output_stream(f"{name}.tokens.arrow") as tokens, store.open_output_stream(f"{name}.docs.arrow") as index:
             sequences, listed = SequenceWriter(tokens, encoder.type, length), pa.ipc.new_stream(index, DOCS)
             for batch in (b for group in ([first], batches) for b in group):
-                rows = []
-                for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
-                    ids = encoder.encode(text.as_py() or "") + end
-                    n = len(ids) // encoder.type.itemsize
-                    sequences.add(ids)
-                    rows.append((doc_id, total, n))
-                    total += n
-                if rows:
-                    listed.write_batch(pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], schema=DOCS))
+                at = 0
+                for texts in groups(batch[1]):
+                    ids, sizes = encoder.encode_all(texts, end_id)
+                    sequences.add(ids.tobytes())
+                    starts = total + np.cumsum(sizes) - sizes
+                    listed.write_batch(pa.RecordBatch.from_arrays([batch[0].slice(at, len(texts)), pa.array(starts), pa.array(sizes)], schema=DOCS))
+                    at, total = at + len(texts), total + len(ids)
             sequences.close()
             listed.close()
         yield pa.RecordBatch.from_pydict({"part": pa.array([task.partitionId()], pa.int32()), "tokens_path": [f"{name}.tokens.arrow"],

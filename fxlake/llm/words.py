@@ -1,0 +1,58 @@
+"""The words of many texts at once, as Arrow arrays over the texts' own bytes.
+
+Most words of a corpus repeat.  Cut this way they are counted or encoded once
+for each distinct word of a group of texts, and the results are laid out by index.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from fxlake.llm.bpe import SPACES
+
+GROUP_BYTES = 1 << 22
+#: Distinct words whose results a worker process keeps, about 200 bytes each.
+TABLE_WORDS = 1 << 20
+SPACE = np.array([bool(re.match(f"[{SPACES}]", chr(i))) and i < 128 for i in range(256)])
+#: Other white space by its last bytes in UTF-8.
+WIDE = [c.encode() for c in map(chr, range(128, 0x3001)) if re.match(f"[{SPACES}]", c)]
+WIDE_CODES = {n: np.array([int.from_bytes(c) for c in WIDE if len(c) == n]) for n in (2, 3)}
+
+
+def groups(texts: pa.Array, most: int = GROUP_BYTES) -> Iterator[pa.Array]:
+    """The texts in slices of about ``most`` bytes; a longer text is alone or the last of its slice."""
+    number = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // most
+    bounds = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(texts)]
+    for start, end in zip(bounds, bounds[1:]):
+        if end > start:
+            yield texts.slice(start, end - start)
+
+
+def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words in order, and the place of each text's first word, with the end as last entry.
+
+    A word is white space with what follows up to the next white space in ASCII, so the words of
+    a text joined are the text.  Null and empty texts have none.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, ends, buffer = texts.buffers()
+    ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(buffer or b"", np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    space = SPACE[data]
+    begins = np.zeros(len(data), bool)
+    np.greater(space[1:], space[:-1], out=begins[1:])
+    # a run of white space stays whole where other white space comes before the ASCII one
+    after = np.flatnonzero(begins[1:] & (data[:-1] > 127)) + 1
+    code = data[after - 2].astype(np.int64) << 8 | data[after - 1]
+    wide = np.isin(code, WIDE_CODES[2]) | np.isin(data[after - 3].astype(np.int64) << 16 | code, WIDE_CODES[3])
+    begins[after[wide]] = False
+    begins[ends[:-1][np.diff(ends) > 0]] = True
+    starts = np.flatnonzero(begins)
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data))
+    return words, np.searchsorted(starts, ends)

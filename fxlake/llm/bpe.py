@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import codecs
 import functools
-import itertools
 import json
 import re
 import unicodedata
@@ -55,16 +54,16 @@ class Memo(dict):
 class WordTable(dict):
     """A bounded table of results for words; those of all unseen words of a block are made together."""
 
-    def __init__(self, make: Callable[[list[str]], Iterable], most: int = MEMO_WORDS):
+    def __init__(self, make: Callable[[list[str]], Iterable]):
         super().__init__()
-        self.make, self.most = make, most
+        self.make = make
 
     def look_up(self, words: list[str]) -> list:
-        distinct = set(words)
-        new = list(itertools.filterfalse(self.__contains__, distinct))
-        if len(self) + len(new) > self.most:
+        new = set(words).difference(self)
+        if len(self) + len(new) > MEMO_WORDS:
             self.clear()
-            new = list(distinct)
+            new = set(words)
+        new = list(new)
         self.update(zip(new, self.make(new)))
         found = list(map(self.__getitem__, words))
         for word in new:

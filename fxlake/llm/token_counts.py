@@ -16,17 +16,15 @@ import functools
 from collections.abc import Iterable
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fxlake.llm.bpe import WORD_END, WordTable, load
-from fxlake.llm.words import TABLE_WORDS, cut
+from fxlake.llm.bpe import WORD_END, WORDS, WordTable, load
 
 CHUNK_CHARS = 1 << 16
 #: Chunks, of any texts, whose maps are made together.
-GROUP_CHARS = 1 << 22
+GROUP_CHARS = 1 << 19
 
 
 class ChunkMap(NamedTuple):
@@ -47,7 +45,7 @@ class CountingTransducer:
 
     def __init__(self, path: str):
         self.bpe = load(path)
-        self.transitions = WordTable(self._compile, TABLE_WORDS)
+        self.transitions = WordTable(self._compile)
 
     def _compile(self, words: list[str]) -> list[int]:
         """Tokens emitted by the transition over each whole word."""
@@ -58,17 +56,17 @@ class CountingTransducer:
 
     def chunks(self, texts: list[str]) -> list[ChunkMap]:
         """The map of each chunk, whatever comes before and after it."""
-        words, bounds = cut(pa.array(texts, pa.large_string()))
-        whole = np.ones(len(words), bool)  # all but the first and last word of each chunk
-        whole[bounds[:-1]] = whole[bounds[1:] - 1] = False
-        coded = words.filter(pa.array(whole)).dictionary_encode()
-        counts = np.array(self.transitions.look_up(coded.dictionary.to_pylist()), np.int64)
-        tokens = np.zeros(len(words) + 1, np.int64)
-        tokens[1:][whole] = counts[coded.indices.to_numpy()]
-        sums = np.diff(np.cumsum(tokens)[bounds]).tolist()
-        firsts, lasts = words.take(pa.array(bounds[:-1])).to_pylist(), words.take(pa.array(bounds[1:] - 1)).to_pylist()
-        return [ChunkMap(first, n, last) if many else ChunkMap(first)
-                for first, n, last, many in zip(firsts, sums, lasts, (np.diff(bounds) > 1).tolist())]
+        cuts = [WORD_END.search(text) for text in texts]
+        words = [WORDS.findall(text, cut.end()) if cut else [] for text, cut in zip(texts, cuts)]
+        counts, start, maps = self.transitions.look_up([w for found in words for w in found[:-1]]), 0, []
+        for text, cut, found in zip(texts, cuts, words):
+            if cut is None:
+                maps.append(ChunkMap(text))
+                continue
+            end = start + len(found) - 1
+            maps.append(ChunkMap(text[:cut.end()], sum(counts[start:end]), found[-1]))
+            start = end
+        return maps
 
     def compose(self, a: ChunkMap, b: ChunkMap) -> ChunkMap:
         """The map of two neighbouring chunks read as one."""

@@ -7,14 +7,12 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fxlake.llm import (bpe, line_dedup, ngram_join, quality_classifier, quality_rules, queries, reply_trees, source_mixing,
                         token_counts, token_files, vector_search)
-from fxlake.llm.words import cut, groups
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, quality string"
 
@@ -261,12 +259,3 @@ def test_scores_tell_held_out_documents_apart(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     right = scored.where("held_out").join(labels, "doc_id").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0]
     assert right > 0.93
-
-
-def test_cut_words_join_to_their_texts():
-    texts = [None, "", " a", "b 　 c\xa0 \n", "　 ", "é è", "日本 語\t\tx", "end "]
-    found, bounds = cut(pa.array(["before", *texts, "after"]).slice(1, len(texts)))
-    parts = [found.to_pylist()[a:b] for a, b in zip(bounds, bounds[1:])]
-    # a run of white space is never cut
-    assert parts == [[], [], [" a"], ["b", " 　 c\xa0 \n"], ["　 "], ["é", " è"], ["日本", " 語", "\t\tx"], ["end", " "]]
-    assert [g.to_pylist() for g in groups(pa.array(["aa", None, "bbbb", "", "c"]), 4)] == [["aa", None], ["bbbb", "", "c"]]

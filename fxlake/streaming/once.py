@@ -26,7 +26,9 @@ def once(key: str, seen_path: str, write: Callable[[DataFrame, int], None]) -> C
         fresh = batch.join(seen.select(F.col("id").alias(key)), key, "left_anti").dropDuplicates([key]).persist()
         try:
             write(fresh, batch_id)
-            (fresh.select(F.col(key).alias("id"), hour.alias("received_hour"), F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("overwrite")
+            (fresh.select(F.col(key).alias("id"), hour.alias("received_hour"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+             # each task holds a range of hours: without that it would write a file for every hour
+             .repartitionByRange("received_hour", "id").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("received_hour", "batch_id").parquet(seen_path))
         finally:
             fresh.unpersist()

@@ -1,15 +1,20 @@
 """Resampling ticks into OHLC bars.
 
 All requested granularities and price components come out of one
-aggregation: each tick is expanded once per granularity, partially
-aggregated map-side, shuffled on (symbol, granularity, bucket) and unpivoted
-into one row per component.  First and last ticks are picked with
+aggregation: each tick is expanded once per granularity, aggregated by
+(symbol, granularity, bucket) and unpivoted into one row per component.
+A single granularity is aggregated map-side before its shuffle.  For several,
+short buckets often hold one tick, which would be shuffled once for each
+granularity; there the ticks are shuffled once, by symbol and a span that
+buckets of every granularity fit into, and expanded after that.  First and last ticks are picked with
 ``min_by``/``max_by`` on a single exact decimal (ts, quote_id) key, which
 keeps the plan a hash aggregate.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +53,12 @@ def resample(ticks: DataFrame, granularities=tuple(GRANULARITY_SECONDS), compone
     grans = F.explode(F.array(*[
         F.struct(F.lit(g).alias("granularity"), F.lit(GRANULARITY_SECONDS[g]).alias("sec"))
         for g in granularities]))
-    base = ticks.select("symbol", "ts", "bid", "ask", "bid_pts", "ask_pts",
-                        order_key(F.col("ts"), F.col("quote_id")).alias("_k"), grans.alias("_g"))
+    span = floor_time(F.col("ts"), math.lcm(*[GRANULARITY_SECONDS[g] for g in granularities]))
+    base = ticks.select("symbol", "ts", "quote_id", "bid", "ask", "bid_pts", "ask_pts", span.alias("_span"))
+    if len(granularities) > 1:
+        base = base.repartition("symbol", "_span")
+    base = base.select("symbol", "_span", "ts", "bid", "ask", "bid_pts", "ask_pts",
+                       order_key(F.col("ts"), F.col("quote_id")).alias("_k"), grans.alias("_g"))
     base = base.select("*", F.col("_g.granularity").alias("granularity"), F.col("_g.sec").alias("sec"),
                        floor_time(F.col("ts"), F.col("_g.sec")).alias("bucket"))
     # the first and last tick are picked once (four values each); every
@@ -61,7 +70,7 @@ def resample(ticks: DataFrame, granularities=tuple(GRANULARITY_SECONDS), compone
         price, twice = _component_price(c)
         aggs += [F.max(price).alias(f"{c}_high"), F.min(price).alias(f"{c}_low"),
                  F.max(twice).alias(f"{c}_high2"), F.min(twice).alias(f"{c}_low2")]
-    agg = base.groupBy("symbol", "granularity", "sec", "bucket").agg(*aggs)
+    agg = base.groupBy("symbol", "_span", "granularity", "sec", "bucket").agg(*aggs)
 
     def comp_struct(c):
         o, o2 = _component_price(c, "first_")

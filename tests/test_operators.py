@@ -13,6 +13,7 @@ from fxlake.functions.times import iso_time
 from fxlake.operators import indicators as ind
 from fxlake.operators import quality
 from fxlake.operators.asof import asof_quote
+from fxlake.operators.bars import GRANULARITY_SECONDS, resample
 from fxlake.operators.positions import grid_actions
 from fxlake.plans.positions import stale_closes
 from fxlake.plans.signals import jump_orders
@@ -255,3 +256,13 @@ def test_currency_exposure_legs(spark):
                                 "symbol string, base string, quote string")
     got = {r.currency: r.net_amount for r in currency_exposure(pos, dim).collect()}
     assert got == pytest.approx({"USD": 1000 - 540.0, "JPY": -150000 + 320000, "EUR": -2000 + 500})
+
+
+def test_bars_of_all_granularities_come_from_one_shuffle_of_the_ticks(spark):
+    ticks = ticks_df(spark, [tick(i, 1700 * i, 150000 + i % 7, 150003 + i % 7) for i in range(60)])
+    together = resample(ticks)
+    plan = together._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "S5" not in plan[plan.index("Exchange"):]          # a tick is shuffled before it is expanded
+    apart = [tuple(r) for g in GRANULARITY_SECONDS for r in resample(ticks, (g,)).collect()]
+    assert sorted(tuple(r) for r in together.collect()) == sorted(apart)

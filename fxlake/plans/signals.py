@@ -16,8 +16,9 @@ from fxlake.operators.asof import asof_quote
 from fxlake.operators.momentum import momentum_streaks
 from fxlake.operators.numbering import number_in_order
 from fxlake.operators.snapshots import snapshot_quotes, with_moves
-from fxlake.operators.bars import resample
-from fxlake.plans.market import quote_rows, symbols_dim, tick_cutoff, ticks
+from fxlake.operators.bars import last_tick_time, resample
+from fxlake.plans.market import quote_rows, symbols_dim, ticks
+from fxlake.sources.tables import landed
 
 GATE_MAX_PTS = 2 * POINTS_PER_PIP
 SWING_PAD_PTS = 2 * POINTS_PER_PIP
@@ -45,7 +46,7 @@ def bracket_from_signals(sig: DataFrame, ticks_df: DataFrame, gate_max_pts: int
     """
     s = sig.select("symbol", F.col("end_ts").alias("ts"), F.col("three").alias("side"), "close2",
                    "swing_low2", "swing_high2", "pts_per_unit")
-    s = asof_quote(s, ticks_df, "ts")
+    s = asof_quote(landed(s, "three-candle-signals"), ticks_df, "ts")
     spread = F.col("q_ask_pts") - F.col("q_bid_pts")
     dist = F.when(F.col("side") > 0, (F.col("close2") - F.col("swing_low2")) / 2) \
         .otherwise((F.col("swing_high2") - F.col("close2")) / 2).cast("bigint") + pad_pts
@@ -63,10 +64,12 @@ def three_candle_bracket_orders(spark: SparkSession, data_dir: str) -> DataFrame
     """Where three complete 8-hour bid bars in a row all rose or all fell,
     a one-unit bracket order sized by the three-bar swing."""
     # prices only (no counts): landed copies need not be removed first
-    t = quote_rows(spark, data_dir)
-    h8 = resample(t, ("H8",), ("bid",), cutoff=tick_cutoff(spark, data_dir)).filter("complete")
-    h8 = h8.join(_dim(spark, data_dir), "symbol")
-    return bracket_from_signals(three_candle_signals(h8), t)
+    return three_candle_orders(quote_rows(spark, data_dir), _dim(spark, data_dir))
+
+
+def three_candle_orders(ticks_df: DataFrame, dim: DataFrame) -> DataFrame:
+    h8 = resample(ticks_df, ("H8",), ("bid",), cutoff=last_tick_time(ticks_df)).filter("complete").join(dim, "symbol")
+    return bracket_from_signals(three_candle_signals(h8), ticks_df)
 
 
 def order_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +82,7 @@ def order_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _market_orders(sig: DataFrame, ticks_df: DataFrame, units: int) -> DataFrame:
-    s = asof_quote(sig.select("symbol", "ts", "side"), ticks_df, "ts").filter(F.col("q_ts").isNotNull())
+    s = asof_quote(landed(sig.select("symbol", "ts", "side"), "order-signals"), ticks_df, "ts").filter(F.col("q_ts").isNotNull())
     return s.select("symbol", "ts", F.col("side").cast("int"), F.lit(units).cast("bigint").alias("units"),
                     o.entry_price(F.col("side")).alias("price"),
                     F.lit(None).cast("double").alias("tp"), F.lit(None).cast("double").alias("sl"))
@@ -88,21 +91,27 @@ def _market_orders(sig: DataFrame, ticks_df: DataFrame, units: int) -> DataFrame
 def bollinger_orders(spark: SparkSession, data_dir: str, units: int = 10_000) -> DataFrame:
     """10,000-unit market orders when a complete hourly bar closes outside
     its band after warm-up, timed at the bar's end."""
-    t = quote_rows(spark, data_dir)
-    h = resample(t, ("H1",), ("mid",), cutoff=tick_cutoff(spark, data_dir))
+    return band_orders(quote_rows(spark, data_dir), units)
+
+
+def band_orders(ticks_df: DataFrame, units: int = 10_000) -> DataFrame:
+    h = resample(ticks_df, ("H1",), ("mid",), cutoff=last_tick_time(ticks_df))
     sig = ind.bollinger(h).filter((F.col("signal") != 0) & F.col("complete")) \
         .select("symbol", F.col("end_ts").alias("ts"), F.col("signal").alias("side"))
-    return _market_orders(sig, t, units)
+    return _market_orders(sig, ticks_df, units)
 
 
 def range_breakout_orders(spark: SparkSession, data_dir: str, units: int = 100) -> DataFrame:
     """100-unit orders on complete one-minute mid bars whose range reaches ten
     pips, in the bar's direction, timed at the bar's end."""
-    t = quote_rows(spark, data_dir)
-    m1 = resample(t, ("M1",), ("mid",), cutoff=tick_cutoff(spark, data_dir)).filter("complete")
+    return breakout_orders(quote_rows(spark, data_dir), units)
+
+
+def breakout_orders(ticks_df: DataFrame, units: int = 100) -> DataFrame:
+    m1 = resample(ticks_df, ("M1",), ("mid",), cutoff=last_tick_time(ticks_df)).filter("complete")
     sig = ind.breakout(m1).filter(F.col("breakout") != 0) \
         .select("symbol", F.col("end_ts").alias("ts"), F.col("breakout").alias("side"))
-    return _market_orders(sig, t, units)
+    return _market_orders(sig, ticks_df, units)
 
 
 def momentum_alert_orders(spark: SparkSession, data_dir: str, min_pips: int = 5, n: int = 3) -> DataFrame:
@@ -194,11 +203,19 @@ def snapshot_page(spark: SparkSession, data_dir: str, offset: int = 1, limit: in
 
 def all_order_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intents of every entry rule in one table, by column name."""
-    parts = [
-        three_candle_bracket_orders(spark, data_dir).withColumn("rule", F.lit("three_candle")),
-        bollinger_orders(spark, data_dir).withColumn("rule", F.lit("bollinger")),
-        momentum_alert_orders(spark, data_dir).withColumn("rule", F.lit("momentum")),
-        range_breakout_orders(spark, data_dir).withColumn("rule", F.lit("range_breakout")),
-        cross_pair_jump_orders(spark, data_dir).withColumn("rule", F.lit("cross_pair_jump")),
-    ]
-    return o.append_intents(*parts)
+    return order_intents(landed(ticks(spark, data_dir), "clean-ticks"), _dim(spark, data_dir))
+
+
+def order_intents(ticks_df: DataFrame, dim: DataFrame) -> DataFrame:
+    """The intents of every entry rule over clean ticks, each tick once.
+
+    The rules read the ticks more than a dozen times, so they should come from a stored table.
+    """
+    rules = {
+        "three_candle": three_candle_orders(ticks_df, dim),
+        "bollinger": band_orders(ticks_df),
+        "momentum": momentum_orders(momentum_streaks(ticks_df), dim),
+        "range_breakout": breakout_orders(ticks_df),
+        "cross_pair_jump": jump_orders(with_moves(snapshot_quotes(ticks_df, JUMP_PAIRS, 5)), dim),
+    }
+    return o.append_intents(*[orders.withColumn("rule", F.lit(rule)) for rule, orders in rules.items()])

@@ -9,7 +9,9 @@ from builders import T0, tick, ticks_df
 from pyspark.sql import functions as F
 
 from fxlake.operators import minute_history
+from fxlake.plans import signals
 from fxlake.plans.backtests import bracket_results
+from fxlake.sources.schemas import RAW
 
 INTENTS = "rule string, symbol string, ts timestamp, side int, price double, tp double, sl double"
 DIM = "symbol string, digits int, pts_per_unit bigint"
@@ -91,3 +93,15 @@ def test_best_source_wins_and_may_arrive_later(spark, tmp_path):
         minute_history.merge_minutes(spark, path, better)
         assert read() == [(132.0, 8, "export", 2, 4), (140.0, 5, "candles", 2, 4), before[2], (141.0, 6, "candles", 1, 0), before[3]]
     assert spark.read.parquet(path).select(F.countDistinct("date")).first()[0] == 2
+
+
+def test_rules_share_one_reading_of_the_quote_log(spark, tmp_path):
+    """Made-up quotes: every rule reads the stored clean ticks, not the raw log."""
+    quotes = [(n, "rest", "USD_JPY", f"2024-03-04T00:{n:02d}:00.000000000Z", None, f"{130 + n / 10:.3f}", f"{130.003 + n / 10:.3f}", True, T0 + timedelta(minutes=n)) for n in range(9)]
+    symbol = ("USDJPY", "USD_JPY", "", "", "USD", "JPY", 3, 0.001, 3, 100000.0, 0.01, 0.01, True, None)
+    for name, rows in (("fx_quotes", quotes + quotes[:2]), ("instruments", [symbol])):
+        spark.createDataFrame(rows, RAW[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (signals.all_order_intents,):
+        assert not [file for file in query(spark, str(tmp_path)).inputFiles() if "fx_quotes" in file]
+    momentum = signals.all_order_intents(spark, str(tmp_path)).where("rule = 'momentum'").orderBy("ts").collect()
+    assert [(r.ts, r.side, r.price) for r in momentum] == [(T0 + timedelta(minutes=n), 1, round(130.003 + n / 10, 3)) for n in (3, 6)]

@@ -10,8 +10,8 @@ from fxlake.functions.times import add_seconds, order_key
 from fxlake.operators.asof import asof_quote
 from fxlake.operators.bars import last_tick_time
 from fxlake.operators.crossing import first_crossing
-from fxlake.plans.market import quote_rows, symbols_dim, ticks
-from fxlake.plans.signals import all_order_intents, order_intents
+from fxlake.plans.market import symbols_dim, ticks
+from fxlake.plans.signals import order_intents
 from fxlake.sources.tables import landed
 
 HORIZON_MINUTES = (1, 5, 60, 480)
@@ -45,7 +45,8 @@ def bracket_results(intents: DataFrame, ticks: DataFrame, dim: DataFrame) -> Dat
 
 def bracket_order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule and symbol, how many bracket orders won, lost or stayed open, and the points earned."""
-    return bracket_results(all_order_intents(spark, data_dir), quote_rows(spark, data_dir), symbols_dim(spark, data_dir))
+    stored, dim = landed(ticks(spark, data_dir), "clean-ticks"), symbols_dim(spark, data_dir)
+    return bracket_results(order_intents(stored, dim.select("symbol", "digits", "pts_per_unit")), stored, dim)
 
 
 def markouts(intents: DataFrame, ticks: DataFrame, dim: DataFrame, minutes: tuple[int, ...] = HORIZON_MINUTES) -> DataFrame:

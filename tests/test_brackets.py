@@ -101,7 +101,7 @@ def test_rules_share_one_reading_of_the_quote_log(spark, tmp_path):
     symbol = ("USDJPY", "USD_JPY", "", "", "USD", "JPY", 3, 0.001, 3, 100000.0, 0.01, 0.01, True, None)
     for name, rows in (("fx_quotes", quotes + quotes[:2]), ("instruments", [symbol])):
         spark.createDataFrame(rows, RAW[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
-    for query in (signals.all_order_intents, backtests.entry_rule_markouts):
+    for query in (signals.all_order_intents, backtests.bracket_order_backtest, backtests.entry_rule_markouts):
         assert not [file for file in query(spark, str(tmp_path)).inputFiles() if "fx_quotes" in file]
     momentum = signals.all_order_intents(spark, str(tmp_path)).where("rule = 'momentum'").orderBy("ts").collect()
     assert [(r.ts, r.side, r.price) for r in momentum] == [(T0 + timedelta(minutes=n), 1, round(130.003 + n / 10, 3)) for n in (3, 6)]

all_order_intents: build bars and closing quotes once for all entry rules

Symptom: Each entry rule scanned the stored ticks again for its bars, its cutoff time and its order prices, and momentum runs were worked out twice over all ticks.
Evidence: On 3.5 million quotes Spark's event log shows 55.6 million rows read, 16 passes over the quotes, 1,076 MB shuffled, 413 CPU seconds and 178 MB in the largest task.
Fix: Minute bars and each minute's closing quotes are stored once; longer bars are rolled up from them and orders priced from them. Momentum runs are followed over the ticks that moved. A symbol's ticks of one hour are stored together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1917 -> 1350 s, shuffle 7.62 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 10.16 -> 5.23 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 874 -> 604 MB; at 6 GB of input CPU 9052 -> 6008 s, shuffle 43.87 -> 29.12 GB, spill 0.00 -> 0.00 GB, read 60.74 -> 28.94 GB, longest task 19 -> 27 s, peak JVM execution memory of a task 806 -> 705 MB; with hot keys, at 1 GB of input CPU 2189 -> 1454 s, shuffle 8.25 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 5.09 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 874 -> 604 MB.

@@ -92,6 +92,22 @@ def resample(ticks: DataFrame, granularities=tuple(GRANULARITY_SECONDS), compone
         F.col("_c.low2").alias("low2"), F.col("_c.close2").alias("close2"))
 
 
+def roll_up(bars: DataFrame, granularity: str, cutoff=None) -> DataFrame:
+    """Longer bars from :func:`resample`'s shorter ones, which must fit into them.
+
+    They equal the bars that resampling the ticks gives, at one row per short bar.
+    """
+    seconds = GRANULARITY_SECONDS[granularity]
+    picks = {"open": F.min_by, "close": F.max_by, "open2": F.min_by, "close2": F.max_by}
+    whole = bars.groupBy("symbol", "component", floor_time(F.col("ts"), seconds).alias("start")).agg(
+        *[pick(c, "ts").alias(c) for c, pick in picks.items()], *[F.max(c).alias(c) for c in ("high", "high2")],
+        *[F.min(c).alias(c) for c in ("low", "low2")], F.sum("volume").alias("volume"))
+    end_ts = add_seconds(F.col("start"), seconds)
+    named = {"granularity": F.lit(granularity), "ts": F.col("start"), "end_ts": end_ts,
+             "complete": end_ts <= cutoff if cutoff is not None else F.lit(None).cast("boolean")}
+    return whole.withColumns(named).select(*bars.columns)
+
+
 def last_tick_time(ticks: DataFrame):
     """Greatest tick time as a scalar subquery for the completeness cutoff.
 

@@ -11,6 +11,9 @@ A run that crosses bucket edges is stitched with a per-bucket summary table
 continue the run it inherits, and the length of its last run.  A running
 sum over that small table gives every bucket the length of the run it
 inherits, so positions are exact however long a run is.
+
+Only ticks that moved beyond the threshold can be in a run that fires.  They
+are stored once their moves are known, so runs are followed over them alone.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.operators.sequence import DEFAULT_BUCKET_SECONDS, lags_across_buckets
+from fxlake.sources.tables import landed
 
 
 def _cls(move):
@@ -27,20 +31,22 @@ def _cls(move):
 
 def momentum_streaks(ticks: DataFrame, min_pts: int = 50, n: int = 3,
                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Adds ``cls`` (move class), ``run_pos`` (1-based position in its run),
-    ``fire`` (run_pos a multiple of n with a non-zero class) and
-    ``ask_lag{n}`` / ``ask_pts_lag1`` to every tick."""
+    """The ticks that moved beyond ``min_pts``, with ``cls`` (move class), ``run_pos``
+    (1-based position in its run), ``fire`` (run_pos a multiple of n) and
+    ``ask_lag{n}`` / ``ask_pts_lag1``."""
     d = lags_across_buckets(ticks, ["ask_pts", "ask"], n, bucket_seconds=bucket_seconds, keep_bucket=True)
     d = d.withColumn("_min", F.lit(min_pts))
     d = d.withColumn("cls", _cls(F.col("ask_pts") - F.col("ask_pts_lag1"))) \
         .withColumn("_cls_prev", F.when(F.col("ask_pts_lag2").isNotNull(),
                                         _cls(F.col("ask_pts_lag1") - F.col("ask_pts_lag2"))))
+    # a tick goes on with a run only when the tick just before it is in that run, so it moved too
+    d = landed(d.filter("cls <> 0"), "moves")
     w = Window.partitionBy("symbol", "_b").orderBy("ts", "quote_id")
     new_run = F.when(F.col("_cls_prev").isNull() | (F.col("cls") != F.col("_cls_prev")), 1).otherwise(0)
     d = d.withColumn("_run", F.sum(new_run).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     d = d.withColumn("_pos", F.row_number().over(Window.partitionBy("symbol", "_b", "_run").orderBy("ts", "quote_id")))
 
-    # per-bucket summary: does every tick continue the inherited run, and the
+    # per-bucket summary: does every move continue the inherited run, and the
     # length of the bucket's last run
     summ = d.groupBy("symbol", "_b").agg(
         F.count(F.lit(1)).alias("_n"), F.max("_run").alias("_maxrun"),
@@ -57,5 +63,5 @@ def momentum_streaks(ticks: DataFrame, min_pts: int = 50, n: int = 3,
     d = d.join(summ.select("symbol", "_b", "_in_len"), ["symbol", "_b"], "left")
     pos = F.when(F.col("_run") == 0, F.col("_in_len") + F.col("_pos")).otherwise(F.col("_pos"))
     d = d.withColumn("run_pos", pos.cast("bigint"))
-    d = d.withColumn("fire", (F.col("cls") != 0) & (F.col("run_pos") % n == 0))
+    d = d.withColumn("fire", F.col("run_pos") % n == 0)
     return d.drop("_min", "_cls_prev", "_run", "_pos", "_in_len", "_b", "_rn")

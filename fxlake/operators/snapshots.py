@@ -18,6 +18,21 @@ from pyspark.sql import functions as F
 from fxlake.functions.times import add_seconds, floor_time, latest_fields, order_key
 
 
+QUOTE_FIELDS = ("ts", "quote_id", "bid", "ask", "bid_pts", "ask_pts", "tradeable")
+
+
+def closing_quotes(ticks: DataFrame, every: int = 60) -> DataFrame:
+    """The ticks that can be a symbol's latest one at a whole multiple of ``every`` seconds.
+
+    Of each bucket these are the last tick at its very start and the last one after that, so a
+    lookup for such a time gives the same quote here as among all ticks, whether or not that time itself counts.
+    """
+    start = floor_time(F.col("ts"), every)
+    last = ticks.groupBy("symbol", start.alias("_start"), (F.col("ts") == start).alias("_at_start")).agg(
+        *latest_fields(QUOTE_FIELDS, order_key(F.col("ts"), F.col("quote_id"))))
+    return last.select("symbol", *QUOTE_FIELDS)
+
+
 def snapshot_quotes(ticks: DataFrame, pairs, every: int = 5) -> DataFrame:
     """Long form: one row per (snapshot, pair) with the pair's latest quote.
 

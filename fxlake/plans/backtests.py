@@ -10,8 +10,9 @@ from fxlake.functions.times import add_seconds, order_key
 from fxlake.operators.asof import asof_quote
 from fxlake.operators.bars import last_tick_time
 from fxlake.operators.crossing import first_crossing
-from fxlake.plans.market import symbols_dim, ticks
-from fxlake.plans.signals import order_intents
+from fxlake.operators.snapshots import closing_quotes
+from fxlake.plans.market import symbols_dim
+from fxlake.plans.signals import order_intents, stored_ticks
 from fxlake.sources.tables import landed
 
 HORIZON_MINUTES = (1, 5, 60, 480)
@@ -45,8 +46,9 @@ def bracket_results(intents: DataFrame, ticks: DataFrame, dim: DataFrame) -> Dat
 
 def bracket_order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule and symbol, how many bracket orders won, lost or stayed open, and the points earned."""
-    stored, dim = landed(ticks(spark, data_dir), "clean-ticks"), symbols_dim(spark, data_dir)
-    return bracket_results(order_intents(stored, dim.select("symbol", "digits", "pts_per_unit")), stored, dim)
+    stored, dim = stored_ticks(spark, data_dir), symbols_dim(spark, data_dir)
+    closes = landed(closing_quotes(stored), "closing-quotes")
+    return bracket_results(order_intents(stored, closes, dim.select("symbol", "digits", "pts_per_unit")), stored, dim)
 
 
 def markouts(intents: DataFrame, ticks: DataFrame, dim: DataFrame, minutes: tuple[int, ...] = HORIZON_MINUTES) -> DataFrame:
@@ -70,5 +72,6 @@ def markouts(intents: DataFrame, ticks: DataFrame, dim: DataFrame, minutes: tupl
 
 def entry_rule_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All entry rules compared by what their orders stood to earn one minute to eight hours later."""
-    stored, dim = landed(ticks(spark, data_dir), "clean-ticks"), symbols_dim(spark, data_dir)
-    return markouts(order_intents(stored, dim.select("symbol", "digits", "pts_per_unit")), stored, dim)
+    stored, dim = stored_ticks(spark, data_dir), symbols_dim(spark, data_dir)
+    closes = landed(closing_quotes(stored), "closing-quotes")
+    return markouts(order_intents(stored, closes, dim.select("symbol", "digits", "pts_per_unit")), stored, dim)

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.functions.prices import POINTS_PER_PIP, price_text, round_even
+from fxlake.functions.times import floor_time
 from fxlake.operators import indicators as ind
 from fxlake.operators import orders as o
 from fxlake.operators.asof import asof_quote
 from fxlake.operators.momentum import momentum_streaks
 from fxlake.operators.numbering import number_in_order
-from fxlake.operators.snapshots import snapshot_quotes, with_moves
-from fxlake.operators.bars import last_tick_time, resample
+from fxlake.operators.snapshots import closing_quotes, snapshot_quotes, with_moves
+from fxlake.operators.bars import last_tick_time, resample, roll_up
 from fxlake.plans.market import quote_rows, symbols_dim, ticks
 from fxlake.sources.tables import landed
 
@@ -30,6 +31,10 @@ def _dim(spark, data_dir):
     return symbols_dim(spark, data_dir).select("symbol", "digits", "pts_per_unit")
 
 
+def _bars(ticks_df: DataFrame, granularity: str, component: str) -> DataFrame:
+    return resample(ticks_df, (granularity,), (component,), cutoff=last_tick_time(ticks_df))
+
+
 def three_candle_signals(bars_df: DataFrame) -> DataFrame:
     """Complete bars with direction, three-candle signal and three-bar swing."""
     d = ind.swing(ind.three_candle(ind.direction(bars_df)))
@@ -64,12 +69,12 @@ def three_candle_bracket_orders(spark: SparkSession, data_dir: str) -> DataFrame
     """Where three complete 8-hour bid bars in a row all rose or all fell,
     a one-unit bracket order sized by the three-bar swing."""
     # prices only (no counts): landed copies need not be removed first
-    return three_candle_orders(quote_rows(spark, data_dir), _dim(spark, data_dir))
+    quotes = quote_rows(spark, data_dir)
+    return three_candle_orders(_bars(quotes, "H8", "bid"), quotes, _dim(spark, data_dir))
 
 
-def three_candle_orders(ticks_df: DataFrame, dim: DataFrame) -> DataFrame:
-    h8 = resample(ticks_df, ("H8",), ("bid",), cutoff=last_tick_time(ticks_df)).filter("complete").join(dim, "symbol")
-    return bracket_from_signals(three_candle_signals(h8), ticks_df)
+def three_candle_orders(h8: DataFrame, quotes: DataFrame, dim: DataFrame) -> DataFrame:
+    return bracket_from_signals(three_candle_signals(h8.filter("complete").join(dim, "symbol")), quotes)
 
 
 def order_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,33 +96,33 @@ def _market_orders(sig: DataFrame, ticks_df: DataFrame, units: int) -> DataFrame
 def bollinger_orders(spark: SparkSession, data_dir: str, units: int = 10_000) -> DataFrame:
     """10,000-unit market orders when a complete hourly bar closes outside
     its band after warm-up, timed at the bar's end."""
-    return band_orders(quote_rows(spark, data_dir), units)
+    quotes = quote_rows(spark, data_dir)
+    return band_orders(_bars(quotes, "H1", "mid"), quotes, units)
 
 
-def band_orders(ticks_df: DataFrame, units: int = 10_000) -> DataFrame:
-    h = resample(ticks_df, ("H1",), ("mid",), cutoff=last_tick_time(ticks_df))
-    sig = ind.bollinger(h).filter((F.col("signal") != 0) & F.col("complete")) \
+def band_orders(h1: DataFrame, quotes: DataFrame, units: int = 10_000) -> DataFrame:
+    sig = ind.bollinger(h1).filter((F.col("signal") != 0) & F.col("complete")) \
         .select("symbol", F.col("end_ts").alias("ts"), F.col("signal").alias("side"))
-    return _market_orders(sig, ticks_df, units)
+    return _market_orders(sig, quotes, units)
 
 
 def range_breakout_orders(spark: SparkSession, data_dir: str, units: int = 100) -> DataFrame:
     """100-unit orders on complete one-minute mid bars whose range reaches ten
     pips, in the bar's direction, timed at the bar's end."""
-    return breakout_orders(quote_rows(spark, data_dir), units)
+    quotes = quote_rows(spark, data_dir)
+    return breakout_orders(_bars(quotes, "M1", "mid"), quotes, units)
 
 
-def breakout_orders(ticks_df: DataFrame, units: int = 100) -> DataFrame:
-    m1 = resample(ticks_df, ("M1",), ("mid",), cutoff=last_tick_time(ticks_df)).filter("complete")
-    sig = ind.breakout(m1).filter(F.col("breakout") != 0) \
+def breakout_orders(m1: DataFrame, quotes: DataFrame, units: int = 100) -> DataFrame:
+    sig = ind.breakout(m1.filter("complete")).filter(F.col("breakout") != 0) \
         .select("symbol", F.col("end_ts").alias("ts"), F.col("breakout").alias("side"))
-    return _market_orders(sig, ticks_df, units)
+    return _market_orders(sig, quotes, units)
 
 
 def momentum_alert_orders(spark: SparkSession, data_dir: str, min_pips: int = 5, n: int = 3) -> DataFrame:
     """Alert and order on every third consecutive ask move beyond five pips
     in one direction."""
-    t = ticks(spark, data_dir)
+    t = ticks(spark, data_dir).drop("feed", "received_ts")
     return momentum_orders(momentum_streaks(t, min_pips * POINTS_PER_PIP, n), _dim(spark, data_dir), n)
 
 
@@ -201,21 +206,38 @@ def snapshot_page(spark: SparkSession, data_dir: str, offset: int = 1, limit: in
     return log.filter((F.col("no") > offset) & (F.col("no") <= offset + limit))
 
 
+def stored_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ticks for jobs that read them several times, without their feed and arrival.
+
+    A symbol's ticks of one hour are stored together, so that aggregates by symbol and time shuffle few rows.
+    """
+    hour = floor_time(F.col("ts"), 3600)
+    return landed(ticks(spark, data_dir).drop("feed", "received_ts").repartition("symbol", hour), "clean-ticks")
+
+
 def all_order_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intents of every entry rule in one table, by column name."""
-    return order_intents(landed(ticks(spark, data_dir), "clean-ticks"), _dim(spark, data_dir))
+    stored = stored_ticks(spark, data_dir)
+    return order_intents(stored, landed(closing_quotes(stored), "closing-quotes"), _dim(spark, data_dir))
 
 
-def order_intents(ticks_df: DataFrame, dim: DataFrame) -> DataFrame:
+def order_intents(ticks_df: DataFrame, closes: DataFrame, dim: DataFrame) -> DataFrame:
     """The intents of every entry rule over clean ticks, each tick once.
 
-    The rules read the ticks more than a dozen times, so they should come from a stored table.
+    ``closes`` has each minute's closing quotes.  Both are read several times, so they should come from stored
+    tables.  The longer bars are built from minute bars.  All bars end on whole minutes, so their orders are
+    priced from the closing quotes.
     """
+    last = closes.sparkSession.range(1).select(F.unix_micros(last_tick_time(closes))).first()[0]
+    cutoff = F.timestamp_micros(F.lit(last).cast("bigint"))
+    m1 = landed(resample(ticks_df, ("M1",), ("bid", "mid"), cutoff=cutoff), "minute-bars")
+    h1 = landed(roll_up(m1, "H1", cutoff), "hour-bars")
+    h8 = roll_up(h1.where("component = 'bid'"), "H8", cutoff)
     rules = {
-        "three_candle": three_candle_orders(ticks_df, dim),
-        "bollinger": band_orders(ticks_df),
+        "three_candle": three_candle_orders(h8, closes, dim),
+        "bollinger": band_orders(h1.where("component = 'mid'"), closes),
         "momentum": momentum_orders(momentum_streaks(ticks_df), dim),
-        "range_breakout": breakout_orders(ticks_df),
+        "range_breakout": breakout_orders(m1.where("component = 'mid'"), closes),
         "cross_pair_jump": jump_orders(with_moves(snapshot_quotes(ticks_df, JUMP_PAIRS, 5)), dim),
     }
     return o.append_intents(*[orders.withColumn("rule", F.lit(rule)) for rule, orders in rules.items()])

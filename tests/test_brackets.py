@@ -95,6 +95,15 @@ def test_best_source_wins_and_may_arrive_later(spark, tmp_path):
     assert spark.read.parquet(path).select(F.countDistinct("date")).first()[0] == 2
 
 
+def readings(spark, df, table):
+    """How often the plan of ``df`` reads a stored table."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        return df._jdf.queryExecution().executedPlan().toString().count(f"/{table}-")
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
 def test_rules_share_one_reading_of_the_quote_log(spark, tmp_path):
     """Made-up quotes: every rule reads the stored clean ticks, not the raw log."""
     quotes = [(n, "rest", "USD_JPY", f"2024-03-04T00:{n:02d}:00.000000000Z", None, f"{130 + n / 10:.3f}", f"{130.003 + n / 10:.3f}", True, T0 + timedelta(minutes=n)) for n in range(9)]
@@ -103,5 +112,8 @@ def test_rules_share_one_reading_of_the_quote_log(spark, tmp_path):
         spark.createDataFrame(rows, RAW[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
     for query in (signals.all_order_intents, backtests.bracket_order_backtest, backtests.entry_rule_markouts):
         assert not [file for file in query(spark, str(tmp_path)).inputFiles() if "fx_quotes" in file]
-    momentum = signals.all_order_intents(spark, str(tmp_path)).where("rule = 'momentum'").orderBy("ts").collect()
+    intents = signals.all_order_intents(spark, str(tmp_path))
+    momentum = intents.where("rule = 'momentum'").orderBy("ts").collect()
     assert [(r.ts, r.side, r.price) for r in momentum] == [(T0 + timedelta(minutes=n), 1, round(130.003 + n / 10, 3)) for n in (3, 6)]
+    # bars, closing quotes and moves are stored, so that only the two steps of the snapshots still read all ticks
+    assert readings(spark, intents, "clean-ticks") == 2

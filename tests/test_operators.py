@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -13,8 +14,9 @@ from fxlake.functions.times import iso_time
 from fxlake.operators import indicators as ind
 from fxlake.operators import quality
 from fxlake.operators.asof import asof_quote
-from fxlake.operators.bars import GRANULARITY_SECONDS, resample
+from fxlake.operators.bars import GRANULARITY_SECONDS, last_tick_time, resample, roll_up
 from fxlake.operators.positions import grid_actions
+from fxlake.operators.snapshots import closing_quotes
 from fxlake.plans.positions import stale_closes
 from fxlake.plans.signals import jump_orders
 from fxlake.sources.bar_files import fill_forward
@@ -266,3 +268,33 @@ def test_bars_of_all_granularities_come_from_one_shuffle_of_the_ticks(spark):
     assert "S5" not in plan[plan.index("Exchange"):]          # a tick is shuffled before it is expanded
     apart = [tuple(r) for g in GRANULARITY_SECONDS for r in resample(ticks, (g,)).collect()]
     assert sorted(tuple(r) for r in together.collect()) == sorted(apart)
+
+
+def _uneven_ticks(spark):
+    """Two symbols with ticks on whole minutes, several at one time, and hours without any."""
+    rng, rows, at = random.Random(11), [], 0
+    for n in range(600):
+        at += rng.choice([0, 7, 60 - at % 60, 60, 900]) if n % 150 else 30_000
+        price = 130_000 + rng.randint(-200, 200)
+        rows.append(tick(n, at, price, price + rng.randint(1, 9), symbol=rng.choice(["USD_JPY", "EUR_JPY"]), tradeable=n % 5 > 0))
+    return ticks_df(spark, rows)
+
+
+def test_longer_bars_roll_up_from_minute_bars(spark):
+    t = _uneven_ticks(spark)
+    cutoff = last_tick_time(t)
+    minutes = resample(t, ("M1",), ("bid", "mid"), cutoff=cutoff)
+    for granularity in ("M5", "H1", "H8"):
+        want = resample(t, (granularity,), ("bid", "mid"), cutoff=cutoff)
+        got = roll_up(minutes, granularity, cutoff)
+        assert got.columns == want.columns
+        assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_closing_quotes_price_whole_minutes_as_all_ticks_do(spark):
+    t = _uneven_ticks(spark)
+    minutes = spark.range(0, 4000).select(F.explode(F.array(F.lit("USD_JPY"), F.lit("EUR_JPY"))).alias("symbol"), F.timestamp_seconds(F.unix_seconds(F.lit(T0)) + F.col("id") * 60).alias("ts"))
+    closes = closing_quotes(t)
+    assert closes.count() < t.count()
+    assert sorted(asof_quote(minutes, closes).collect(), key=str) == sorted(asof_quote(minutes, t).collect(), key=str)
+    assert closes.agg(F.max("ts")).first() == t.agg(F.max("ts")).first()

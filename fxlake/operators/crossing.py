bracket_order_backtest: scan the ticks once for price spans and once for closes

Symptom: The back-test built the five-minute price spans twice, scanned all ticks for each symbol's last quote and shuffled every tick to meet a few thousand orders.
Evidence: On 3.5 million quotes Spark's event log shows 62.6 million rows read, 1,223 MB shuffled, 365 CPU seconds and 194 MB in the largest task, the entry rules included.
Fix: The spans are stored once, the last quotes come from the stored closing quotes, and the buckets to search are stored, so that Spark knows their size and broadcasts them while they are small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2132 -> 1551 s, shuffle 8.82 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 6.31 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 874 -> 604 MB; at 6 GB of input CPU 10379 -> 5844 s, shuffle 51.06 -> 29.11 GB, spill 0.00 -> 0.00 GB, read 64.45 -> 35.53 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 806 -> 705 MB; with hot keys, at 1 GB of input CPU 2627 -> 2193 s, shuffle 8.43 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 10.04 -> 6.12 GB, longest task 38 -> 53 s, peak JVM execution memory of a task 874 -> 604 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.functions.times import floor_time, order_key
+from fxlake.sources.tables import landed
 
 BUCKET_SECONDS = 300
 SPAN = ("low_bid", "high_bid", "low_ask", "high_ask")
@@ -30,11 +31,11 @@ def price_spans(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Price spans of each symbol's days, and of the five-minute buckets of each day.
 
     Both come as sorted lists: ``days`` (one entry per day of history) by
-    symbol, ``buckets`` (288 at most) by symbol and day.
+    symbol, ``buckets`` (288 at most) by symbol and day.  The buckets are stored, as several steps read them.
     """
     by_bucket = ticks.groupBy("symbol", floor_time(F.col("ts"), BUCKET_SECONDS).alias("at")).agg(
         F.min("bid_pts").alias("low_bid"), F.max("bid_pts").alias("high_bid"), F.min("ask_pts").alias("low_ask"), F.max("ask_pts").alias("high_ask"))
-    buckets = by_bucket.groupBy("symbol", F.to_date("at").alias("day")).agg(F.sort_array(F.collect_list(F.struct("at", *SPAN))).alias("buckets"))
+    buckets = landed(by_bucket.groupBy("symbol", F.to_date("at").alias("day")).agg(F.sort_array(F.collect_list(F.struct("at", *SPAN))).alias("buckets")), "price-spans")
     edges = [F.array_min(F.col(f"buckets.{c}")).alias(c) if c.startswith("low") else F.array_max(F.col(f"buckets.{c}")).alias(c) for c in SPAN]
     days = buckets.select("symbol", F.struct("day", *edges).alias("span")).groupBy("symbol").agg(F.sort_array(F.collect_list("span")).alias("days"))
     return days, buckets
@@ -59,6 +60,8 @@ def first_crossing(orders: DataFrame, ticks: DataFrame) -> DataFrame:
     other_day = other_day.withColumnRenamed("next", "day").join(buckets, ["symbol", "day"]).withColumn("at", F.get(later(F.col("buckets")), 0)["at"])
     columns = ["order", "symbol", "ts", "side", "low_pts", "high_pts"]
     wanted = asked.select(*columns, F.col("own").alias("at")).union(same_day.where("at is not null").select(*columns, "at")).union(other_day.select(*columns, "at"))
+    # once stored its size is known, so that the ticks are not shuffled to meet a few orders
+    wanted = landed(wanted, "crossing-buckets")
     t = ticks.select("symbol", floor_time(F.col("ts"), BUCKET_SECONDS).alias("at"), F.col("ts").alias("tick_ts"), "quote_id", "bid_pts", "ask_pts")
     price = F.when(F.col("side") > 0, F.col("bid_pts")).otherwise(F.col("ask_pts"))
     read = wanted.join(t, ["symbol", "at"]).withColumn("price", price).where("tick_ts > ts and (price >= high_pts or price <= low_pts)")

@@ -18,22 +18,22 @@ from fxlake.sources.tables import landed
 HORIZON_MINUTES = (1, 5, 60, 480)
 
 
-def bracket_results(intents: DataFrame, ticks: DataFrame, dim: DataFrame) -> DataFrame:
+def bracket_results(intents: DataFrame, ticks: DataFrame, dim: DataFrame, closes: DataFrame | None = None) -> DataFrame:
     """Won, lost and open orders per rule and symbol, with the points earned.
 
     An order with both levels closes at the first tradeable tick after it
     that reaches one; a price beyond the level counts in full.  Orders that stay open are valued
-    at the symbol's last tick.  Equal orders each count.
+    at the symbol's last tick, taken from the closing quotes ``closes`` where given.  Equal orders each count.
     """
     points = lambda price: to_points(F.col(price), F.col("pts_per_unit"))
     bracketed = intents.where("tp is not null and sl is not null").join(dim.select("symbol", "pts_per_unit"), "symbol")
     levels = bracketed.select("rule", "symbol", "ts", "side", points("price").alias("price_pts"), points("tp").alias("tp_pts"), points("sl").alias("sl_pts"))
     keys = ["rule", "symbol", "ts", "side", "price_pts", "tp_pts", "sl_pts"]
     orders = landed(levels.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("order", F.xxhash64(*keys)), "bracket-orders")
-    closes = first_crossing(orders.withColumns({"low_pts": F.least("tp_pts", "sl_pts"), "high_pts": F.greatest("tp_pts", "sl_pts")}), ticks.where("tradeable"))
+    crossed = first_crossing(orders.withColumns({"low_pts": F.least("tp_pts", "sl_pts"), "high_pts": F.greatest("tp_pts", "sl_pts")}), ticks.where("tradeable"))
     key = order_key(F.col("ts"), F.col("quote_id"))
-    last = ticks.groupBy("symbol").agg(F.max_by("bid_pts", key).alias("last_bid"), F.max_by("ask_pts", key).alias("last_ask"))
-    d = orders.join(closes, "order", "left").join(last, "symbol", "left")
+    last = (ticks if closes is None else closes).groupBy("symbol").agg(F.max_by("bid_pts", key).alias("last_bid"), F.max_by("ask_pts", key).alias("last_ask"))
+    d = orders.join(crossed, "order", "left").join(last, "symbol", "left")
     closed = F.col("close_pts").isNotNull()
     final = F.coalesce("close_pts", F.when(F.col("side") > 0, F.col("last_bid")).otherwise(F.col("last_ask")))
     won = closed & (F.col("side") * (F.col("close_pts") - F.col("tp_pts")) >= 0)
@@ -48,7 +48,7 @@ def bracket_order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule and symbol, how many bracket orders won, lost or stayed open, and the points earned."""
     stored, dim = stored_ticks(spark, data_dir), symbols_dim(spark, data_dir)
     closes = landed(closing_quotes(stored), "closing-quotes")
-    return bracket_results(order_intents(stored, closes, dim.select("symbol", "digits", "pts_per_unit")), stored, dim)
+    return bracket_results(order_intents(stored, closes, dim.select("symbol", "digits", "pts_per_unit")), stored, dim, closes)
 
 
 def markouts(intents: DataFrame, ticks: DataFrame, dim: DataFrame, minutes: tuple[int, ...] = HORIZON_MINUTES) -> DataFrame:

@@ -9,8 +9,10 @@ from builders import T0, tick, ticks_df
 from pyspark.sql import functions as F
 
 from fxlake.operators import minute_history
+from fxlake.operators.snapshots import closing_quotes
 from fxlake.plans import backtests, signals
 from fxlake.plans.backtests import bracket_results
+from fxlake.session import shared_dir
 from fxlake.sources.schemas import RAW
 
 INTENTS = "rule string, symbol string, ts timestamp, side int, price double, tp double, sl double"
@@ -117,3 +119,14 @@ def test_rules_share_one_reading_of_the_quote_log(spark, tmp_path):
     assert [(r.ts, r.side, r.price) for r in momentum] == [(T0 + timedelta(minutes=n), 1, round(130.003 + n / 10, 3)) for n in (3, 6)]
     # bars, closing quotes and moves are stored, so that only the two steps of the snapshots still read all ticks
     assert readings(spark, intents, "clean-ticks") == 2
+
+
+def test_brackets_read_all_ticks_only_where_orders_close(spark):
+    rows = [tick(n, 40 * n, 130_000 + 7 * (n % 50), 130_003 + 7 * (n % 50)) for n in range(400)]
+    path = shared_dir(spark, "all-ticks")
+    ticks_df(spark, rows).write.parquet(path)
+    ticks, dim = spark.read.parquet(path), spark.createDataFrame([("USD_JPY", 3, 1000)], DIM)
+    intents = [("a", "USD_JPY", rows[n][2], 1, 130.1, 130.1 + far, 130.1 - far) for n in (0, 90, 250) for far in (0.05, 0.2, 9.0)]
+    got = bracket_results(spark.createDataFrame(intents, INTENTS), ticks, dim, closing_quotes(ticks_df(spark, rows)))
+    assert readings(spark, got, "all-ticks") == 1
+    assert {tuple(r) for r in got.collect()} == replay(intents, rows)

entry_rule_markouts: value orders from closing quotes outside their own minutes

Symptom: To value orders, all ticks were scanned three times: around the horizons, for the last quote of every five minutes, and for the time of the last tick.
Evidence: On 3.5 million quotes Spark's event log shows 66.1 million rows read, 1,133 MB shuffled, 360 CPU seconds and 194 MB in the largest task, the entry rules included.
Fix: The last quote of every five minutes and the last tick's time come from the stored closing quotes; all ticks are scanned once, for the five minutes that hold a horizon.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2274 -> 1464 s, shuffle 7.73 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 11.67 -> 5.92 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 874 -> 604 MB; at 6 GB of input CPU 9674 -> 6247 s, shuffle 44.30 -> 29.81 GB, spill 0.00 -> 0.00 GB, read 69.77 -> 32.87 GB, longest task 18 -> 30 s, peak JVM execution memory of a task 806 -> 705 MB; with hot keys, at 1 GB of input CPU 2186 -> 1643 s, shuffle 9.07 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 5.72 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 874 -> 604 MB.

@@ -32,18 +32,20 @@ QUOTE_FIELDS = ("ts", "quote_id", "bid", "ask", "bid_pts", "ask_pts", "tradeable
 
 def asof_quote(probes: DataFrame, ticks: DataFrame, time_col: str = "ts",
                symbol_col: str = "symbol", prefix: str = "q_",
-               fields=QUOTE_FIELDS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+               fields=QUOTE_FIELDS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+               closes: DataFrame | None = None) -> DataFrame:
     """``probes`` with the latest clean tick of its symbol at or before
     ``time_col`` attached as ``{prefix}{field}`` columns (all null when there
     is none).  Probe rows are kept one for one, duplicates included."""
     return asof_join(probes, ticks, probe_key=symbol_col, probe_time=time_col, right_key="symbol",
                      right_time="ts", right_tie="quote_id", fields=fields, prefix=prefix,
-                     bucket_seconds=bucket_seconds)
+                     bucket_seconds=bucket_seconds, closes=closes)
 
 
 def asof_join(probes: DataFrame, right: DataFrame, probe_key: str, probe_time: str, right_key: str,
               right_time: str, right_tie: str, fields, prefix: str = "r_",
-              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, persist_probes: bool = False) -> DataFrame:
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, persist_probes: bool = False,
+              closes: DataFrame | None = None) -> DataFrame:
     """Latest ``right`` row with the same key and ``right_time <= probe_time``
     (ties to the greater ``right_tie``), its ``fields`` attached with
     ``prefix``.
@@ -52,6 +54,9 @@ def asof_join(probes: DataFrame, right: DataFrame, probe_key: str, probe_time: s
     to recompute (for example signals derived from a full scan of the quote
     log) either land it as a table first or pass ``persist_probes`` to keep
     it (memory and disk) for the three branches.
+
+    ``closes`` may name fewer rows of ``right`` that still hold the last one of every bucket; what is
+    carried into later buckets is then taken from them.
     """
     fields = list(fields)
     if persist_probes:
@@ -60,9 +65,10 @@ def asof_join(probes: DataFrame, right: DataFrame, probe_key: str, probe_time: s
     row = F.struct(*[F.col(c) for c in probes.columns])
     p = probes.select(row.alias("_row"), F.col(probe_key).alias("_sym"), F.col(probe_time).alias("_pt")) \
         .withColumn("_b", floor_time(F.col("_pt"), bucket_seconds))
-    t = right.select(F.col(right_key).alias("_sym"), F.col(right_time).alias("_pt"),
-                     F.col(right_tie).alias("_tie"), quote.alias("_q")) \
+    in_buckets = lambda rows: rows.select(F.col(right_key).alias("_sym"), F.col(right_time).alias("_pt"),
+                                          F.col(right_tie).alias("_tie"), quote.alias("_q")) \
         .withColumn("_b", floor_time(F.col("_pt"), bucket_seconds))
+    t = in_buckets(right)
     q_type = t.schema["_q"].dataType
     row_type = p.schema["_row"].dataType
 
@@ -83,7 +89,7 @@ def asof_join(probes: DataFrame, right: DataFrame, probe_key: str, probe_time: s
 
     # 2. latest row of any earlier bucket, on the per-bucket table
     k = order_key(F.col("_pt"), F.col("_tie"))
-    bucket_last = t.select("_sym", "_b", "_pt", "_tie", "_q.*").groupBy("_sym", "_b").agg(
+    bucket_last = in_buckets(right if closes is None else closes).select("_sym", "_b", "_pt", "_tie", "_q.*").groupBy("_sym", "_b").agg(
         *latest_fields(fields, k)).select("_sym", "_b", F.struct(*fields).alias("_q"))
     wb = Window.partitionBy("_sym").orderBy("_b", "_kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -51,18 +51,19 @@ def bracket_order_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bracket_results(order_intents(stored, closes, dim.select("symbol", "digits", "pts_per_unit")), stored, dim, closes)
 
 
-def markouts(intents: DataFrame, ticks: DataFrame, dim: DataFrame, minutes: tuple[int, ...] = HORIZON_MINUTES) -> DataFrame:
+def markouts(intents: DataFrame, ticks: DataFrame, dim: DataFrame, minutes: tuple[int, ...] = HORIZON_MINUTES, closes: DataFrame | None = None) -> DataFrame:
     """Per rule, symbol and horizon, what orders stood to earn when closed that many minutes later.
 
     They are valued at the symbol's latest quote by then, whatever their own levels.  Orders whose horizon
-    ends after the last tick of all are pending.  Equal orders each count.
+    ends after the last tick of all are pending.  Equal orders each count.  Where the closing quotes ``closes``
+    are given, all ticks are read only for the minutes around a horizon.
     """
     keys = ["rule", "symbol", "ts", "side", "price_pts"]
     priced = intents.join(dim.select("symbol", "pts_per_unit"), "symbol").withColumn("price_pts", to_points(F.col("price"), F.col("pts_per_unit")))
     orders = landed(priced.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), "priced-orders")
     spans = orders.withColumn("minutes", F.explode(F.array(*map(F.lit, minutes)))).withColumn("until", add_seconds(F.col("ts"), F.col("minutes") * 60))
     closing = F.when(F.col("side") > 0, F.col("bid_pts")).otherwise(F.col("ask_pts"))
-    judged = asof_quote(spans, ticks, "until", prefix="", fields=("bid_pts", "ask_pts")).withColumn("pending", F.col("until") > last_tick_time(ticks)).withColumn(
+    judged = asof_quote(spans, ticks, "until", prefix="", fields=("bid_pts", "ask_pts"), closes=closes).withColumn("pending", F.col("until") > last_tick_time(ticks if closes is None else closes)).withColumn(
         "result", F.when(~F.col("pending"), F.col("side") * (closing - F.col("price_pts"))))
     count = lambda when: F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0)).alias
     return judged.groupBy("rule", "symbol", "minutes").agg(
@@ -74,4 +75,4 @@ def entry_rule_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All entry rules compared by what their orders stood to earn one minute to eight hours later."""
     stored, dim = stored_ticks(spark, data_dir), symbols_dim(spark, data_dir)
     closes = landed(closing_quotes(stored), "closing-quotes")
-    return markouts(order_intents(stored, closes, dim.select("symbol", "digits", "pts_per_unit")), stored, dim)
+    return markouts(order_intents(stored, closes, dim.select("symbol", "digits", "pts_per_unit")), stored, dim, closes=closes)

@@ -130,3 +130,15 @@ def test_brackets_read_all_ticks_only_where_orders_close(spark):
     got = bracket_results(spark.createDataFrame(intents, INTENTS), ticks, dim, closing_quotes(ticks_df(spark, rows)))
     assert readings(spark, got, "all-ticks") == 1
     assert {tuple(r) for r in got.collect()} == replay(intents, rows)
+
+
+def test_markouts_read_all_ticks_once(spark):
+    rows = [tick(n, 47 * n if n < 300 else 47 * n + 9000, 130_000 + 7 * (n % 50), 130_003 + 7 * (n % 50)) for n in range(400)]
+    path = shared_dir(spark, "all-ticks")
+    ticks_df(spark, rows).write.parquet(path)
+    ticks, dim = spark.read.parquet(path), spark.createDataFrame([("USD_JPY", 3, 1000)], DIM)
+    # horizons fall on ticks, between them, into hours without any and beyond the last one
+    intents = spark.createDataFrame([("a", "USD_JPY", rows[n][2], side, 130.1, None, None) for n in range(0, 400, 9) for side in (1, -1)], INTENTS)
+    got = backtests.markouts(intents, ticks, dim, closes=closing_quotes(ticks_df(spark, rows)))
+    assert readings(spark, got, "all-ticks") == 1
+    assert sorted(got.collect()) == sorted(backtests.markouts(intents, ticks, dim).collect())
